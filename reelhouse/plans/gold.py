@@ -144,7 +144,7 @@ def write_fact_final(df: DataFrame, lake: Lake) -> None:
     ensure_namespace(df.sparkSession, lake, "gold")
     write_partitioned(
         df, lake.namespace("gold"), "fact_final", lake.path("gold", "fact_final"),
-        list(FACT_FINAL_PARTITIONS),
+        list(FACT_FINAL_PARTITIONS), sort_cols=["tconst"],
     )
 
 

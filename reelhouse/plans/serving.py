@@ -19,6 +19,7 @@ from reelhouse.schemas import SERVING_SPECS, ServingSpec
 from reelhouse.sources.catalog import (
     Lake,
     activate_slot,
+    by_partition_folder,
     check_schema,
     read_layer_table,
     stage_slot,
@@ -38,12 +39,13 @@ def conform_for_serving(df: DataFrame, spec: ServingSpec) -> DataFrame:
 
 
 def laid_out(df: DataFrame, spec: ServingSpec) -> DataFrame:
-    """Rows ordered for the serving table: clustered by the sort key.
+    """Rows ordered for the serving table: range-clustered and sorted by the sort key.
 
-    Partitioned tables are range-partitioned by their partition columns, so
-    each partition folder is written by few tasks, each file sorted.
+    Partitioned tables are grouped by partition folder, one sorted file each.
     """
-    return cluster_rows(df, spec.sort_by)
+    if spec.partition_by:
+        return by_partition_folder(df, spec.partition_by, spec.tiebreak)
+    return cluster_rows(df, spec.sort_by, spec.tiebreak)
 
 
 def publish_tables(

@@ -132,8 +132,8 @@ class ServingSpec:
     schema: T.StructType
     sort_by: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
-    # Range-partition by the sort key before writing, so files cover key ranges.
-    cluster: bool = False
+    # Extra range keys that split a heavy sort-key value over several files.
+    tiebreak: tuple[str, ...] = ()
 
 
 SERVING_SPECS: dict[str, ServingSpec] = {
@@ -142,7 +142,7 @@ SERVING_SPECS: dict[str, ServingSpec] = {
         ServingSpec("dim_genres", "dim_genres", GOLD_SCHEMAS["dim_genres"], ("genre_id",)),
         ServingSpec(
             "dim_peoples", "dim_peoples", GOLD_SCHEMAS["dim_peoples"], ("birthYear",),
-            cluster=True,
+            tiebreak=("nconst",),
         ),
         ServingSpec(
             "dim_professions", "dim_professions", GOLD_SCHEMAS["dim_professions"],
@@ -154,7 +154,7 @@ SERVING_SPECS: dict[str, ServingSpec] = {
                 ("tconst", S), ("titleType", S), ("originalTitle", S), ("isAdult", I),
                 ("startYear", I), ("endYear", I), ("runtimeMinutes", I),
             ),
-            ("titleType", "startYear"), ("titleType", "startYear"),
+            ("titleType", "startYear"), ("titleType", "startYear"), ("tconst",),
         ),
         ServingSpec(
             "fact_final", "fact_final",
@@ -162,15 +162,15 @@ SERVING_SPECS: dict[str, ServingSpec] = {
                 (f.name, I if f.name == "runtimeMinutes" else f.dataType)
                 for f in GOLD_SCHEMAS["fact_final"].fields
             ]),
-            ("titleType", "startYear"), ("titleType", "startYear"),
+            ("titleType", "startYear"), ("titleType", "startYear"), ("tconst",),
         ),
         ServingSpec(
             "fact_people_related", "fact_people_related",
-            GOLD_SCHEMAS["fact_people_related"], ("nconst",), cluster=True,
+            GOLD_SCHEMAS["fact_people_related"], ("nconst",),
         ),
         ServingSpec(
             "fact_title_related", "fact_title_related",
-            GOLD_SCHEMAS["fact_title_related"], ("tconst",), cluster=True,
+            GOLD_SCHEMAS["fact_title_related"], ("tconst",),
         ),
     )
 }

@@ -15,7 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from reelhouse.session import lake_root
+from reelhouse.session import lake_root, session_settings
+
+COALESCE_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 @dataclass(frozen=True)
@@ -92,9 +94,15 @@ def write_table(
     )
     if path:
         writer = writer.option("path", path)
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.saveAsTable(f"`{namespace}`.`{name}`")
+    if not partition_cols:
+        writer.saveAsTable(f"`{namespace}`.`{name}`")
+        return
+    # Every task writes one file per partition folder it holds.  Merging
+    # small shuffle partitions would leave a few tasks writing hundreds of
+    # folders each, so merging is off while the rows are laid out; splitting
+    # oversized partitions stays on.
+    with session_settings(spark, {COALESCE_SETTING: "false"}):
+        writer.partitionBy(*partition_cols).saveAsTable(f"`{namespace}`.`{name}`")
 
 
 def write_layer_table(
@@ -112,16 +120,22 @@ def write_layer_table(
     )
 
 
-def write_partitioned(
-    df: DataFrame, namespace: str, name: str, path: str, cols: Sequence[str]
-) -> None:
-    """Write a table partitioned by ``cols``, replacing all earlier partitions.
+def by_partition_folder(df: DataFrame, cols: Sequence[str], sort_cols: Sequence[str] = ()) -> DataFrame:
+    """Rows grouped for a write partitioned by ``cols``, each file sorted.
 
-    Rows are first rebalanced by the partition columns so that each partition
-    folder gets a few evenly sized files instead of one file per task.
+    A rebalance shuffle sends each partition folder's rows to one task, so a
+    folder gets one file, and adaptive execution splits a folder holding a
+    large share of the rows over several tasks.  No sampling pass is needed.
     """
-    balanced = df.hint("rebalance", *cols)
-    write_table(balanced, namespace, name, path, partition_cols=cols)
+    return df.hint("rebalance", *cols).sortWithinPartitions(*cols, *sort_cols)
+
+
+def write_partitioned(
+    df: DataFrame, namespace: str, name: str, path: str, cols: Sequence[str],
+    sort_cols: Sequence[str] = (),
+) -> None:
+    """Write a table partitioned by ``cols``, replacing all earlier partitions."""
+    write_table(by_partition_folder(df, cols, sort_cols), namespace, name, path, partition_cols=cols)
 
 
 def promote_table(spark: SparkSession, source: str, target: str, path: str) -> None:
