@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from reelhouse.functions.parsing import (
     nulls_last_key,
+    split_list,
     strict_float,
     strict_float_or_fail,
     strict_int,
@@ -73,6 +74,15 @@ def cast_float(df: DataFrame, cols: Sequence[str], on_error: str = "fail") -> Da
     return _cast(df, cols, on_error, strict_float, strict_float_or_fail)
 
 
+def split_lists(df: DataFrame, cols: Sequence[str], sep: str = ",") -> DataFrame:
+    """Split text columns into arrays at every ``sep``, in place (see :func:`split_list`)."""
+    wanted = set(cols)
+    return df.select(*[
+        split_list(F.col(f"`{c}`"), sep).alias(c) if c in wanted else F.col(f"`{c}`")
+        for c in df.columns
+    ])
+
+
 def filter_nonblank(df: DataFrame, col: str) -> DataFrame:
     """Keep rows whose value is neither NULL nor the empty string (no trimming)."""
     c = F.col(col)

@@ -87,6 +87,21 @@ def attach_measures(df: DataFrame, measures: DataFrame, on: str | Sequence[str])
     return df.join(measures, on, "left")
 
 
+def join_bridges(people: DataFrame, titles: DataFrame, left_on: str, right_on: str) -> DataFrame:
+    """Many-to-many join of two bridges keeping every title-side row.
+
+    Each ``titles`` row pairs with every ``people`` row whose ``left_on``
+    equals its ``right_on``, or stays once with NULL people columns; people
+    rows naming no title drop out.  Hot titles are salted (see
+    :func:`reelhouse.operators.skew.skew_safe_left_join`), because adaptive
+    execution cannot split the non-preserved side of an outer join.
+    Columns: the title columns, then the people columns.
+    """
+    from reelhouse.operators.skew import skew_safe_left_join
+
+    return skew_safe_left_join(titles, people, right_on, left_on)
+
+
 def denormalize(fact: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner join to add dimension attributes; the join key appears once, first."""
     return fact.join(dim, on, "inner")

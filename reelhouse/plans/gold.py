@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.cleaning import filter_nonblank, project
 from reelhouse.operators.keys import surrogate_keys
-from reelhouse.operators.modeling import explode_list, explode_product, lookup_key
+from reelhouse.operators.modeling import (
+    denormalize,
+    explode_list,
+    explode_product,
+    join_bridges,
+    lookup_key,
+)
 from reelhouse.operators.skew import skew_safe_left_join
 from reelhouse.schemas import FACT_FINAL_PARTITIONS, GOLD_SCHEMAS
 from reelhouse.sources.catalog import (
     Lake,
     ensure_namespace,
+    promote_table,
     read_layer_table,
     write_layer_table,
     write_partitioned,
@@ -99,19 +106,19 @@ def fact_final(people_fact: DataFrame, title_fact: DataFrame, titles_dim: DataFr
     first (title grain), then the people fan-out, which is where a popular
     title multiplies rows; that join is salted for hot titles.
     """
-    with_titles = title_fact.join(
+    with_titles = denormalize(
+        title_fact,
         titles_dim.select(
-            F.col("tconst"), "primaryTitle", "originalTitle", "isAdult", "endYear",
+            "tconst", "primaryTitle", "originalTitle", "isAdult", "endYear",
             "runtimeMinutes", "titleType", "startYear",
         ),
         "tconst",
-        "inner",
     )
-    joined = skew_safe_left_join(
-        with_titles,
+    joined = join_bridges(
         people_fact.select("people_known_for_title", "nconst", "profession_id"),
-        "tconst",
+        with_titles,
         "people_known_for_title",
+        "tconst",
     )
     return joined.select(*FACT_FINAL_COLUMNS)
 
@@ -182,11 +189,23 @@ def gold_load(spark: SparkSession, lake: Lake) -> DataFrame:
         ),
         lake,
     )
-    write_layer_table(silver["title_akas"], lake, "gold", "title_akas")
-    write_layer_table(silver["title_principals"], lake, "gold", "title_principals")
+    gold_passthrough(spark, lake)
     return layer_counts(spark, lake, "gold", list(GOLD_SCHEMAS))
 
 
+PASSTHROUGH_TABLES = ("title_akas", "title_principals")
+
+
+def gold_passthrough(spark: SparkSession, lake: Lake) -> None:
+    """Copy the typed alternate titles and credits to gold unchanged (no fact uses them)."""
+    ensure_namespace(spark, lake, "gold")
+    for name in PASSTHROUGH_TABLES:
+        promote_table(
+            spark, f"{lake.namespace('silver')}.{name}", f"{lake.namespace('gold')}.{name}",
+            lake.path("gold", name),
+        )
+
+
 def layer_counts(spark: SparkSession, lake: Lake, layer: str, names: list[str]) -> DataFrame:
     """``table_name, rows`` for stored tables of a layer."""
     parts = [

@@ -13,6 +13,24 @@ from pyspark.sql import types as T
 from reelhouse.functions.parsing import MISSING_MARKER
 
 
+def source_manifest_files(spark: SparkSession, root: str, glob: str = "*.tsv") -> DataFrame:
+    """One row per non-empty file under ``root`` whose name matches ``glob``:
+    ``path, file_name, bytes, lines``.  Raises when no file matches.
+
+    The files are scanned in parallel as text; file names and sizes come from
+    the scan's file metadata, so nothing is listed on the driver.
+    """
+    lines = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(root)
+    manifest = lines.groupBy(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_size").alias("bytes"),
+    ).agg(F.count("*").alias("lines"))
+    if manifest.limit(1).count() == 0:
+        raise FileNotFoundError(f"no file under {root} matches {glob!r}")
+    return manifest
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,

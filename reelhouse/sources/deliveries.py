@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.parsing import missing_to_null
-from reelhouse.operators.modeling import broadcast_if_small
 from reelhouse.schemas import SOURCE_COLUMNS, source_file_name, source_of_file
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -141,7 +140,8 @@ def line_reasons(deliveries: DataFrame) -> DataFrame:
     files = validate_deliveries(deliveries).select("path", "header_ok")
     lines = data_lines(deliveries)
     raw = F.split(F.col("text"), "\t", -1)
-    joined = lines.join(broadcast_if_small(files), "path", "left")
+    # One row per file: adaptive execution broadcasts it when it is small.
+    joined = lines.join(files, "path", "left")
     reasons = F.array_compact(F.array(
         F.when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("bad_header")),
         F.when(F.size(raw) != _literal_map(EXPECTED_FIELDS)[F.col("source")], F.lit("field_count")),

@@ -108,3 +108,20 @@ def test_text_readers(spark, scratch):
         f.write("tconst\tnumVotes\taverageRating\n")
     with pytest.raises(ValueError):
         read_validated(spark, swapped, bronze_schema("title_ratings"))
+
+
+def test_file_manifest(spark, scratch):
+    from reelhouse.sources.delimited import source_manifest_files
+
+    folder = os.path.join(scratch, "manifest")
+    os.makedirs(os.path.join(folder, "batch-1"), exist_ok=True)
+    # Made-up delivery: one source file and a marker file.
+    content = "tconst\taverageRating\tnumVotes\ntt0000001\t7.5\t10\n"
+    with open(os.path.join(folder, "batch-1", "title.ratings.tsv"), "w", encoding="utf-8") as f:
+        f.write(content)
+    with open(os.path.join(folder, "batch-1", "_SUCCESS"), "w", encoding="utf-8") as f:
+        f.write("")
+    rows = source_manifest_files(spark, folder).collect()
+    assert [(r.file_name, r.lines, r.bytes) for r in rows] == [("title.ratings.tsv", 2, len(content.encode()))]
+    with pytest.raises(FileNotFoundError):
+        source_manifest_files(spark, folder, "*.csv")
