@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.parsing import strict_int
 from reelhouse.operators.modeling import broadcast_if_small
+from reelhouse.operators.overlap import pairs_sharing
 
 
 def _weighted(rating: Column, votes: Column) -> tuple[Column, Column]:
@@ -243,22 +244,13 @@ def people_career_span(credits: DataFrame, titles: DataFrame) -> DataFrame:
 def co_credit_pairs(credits: DataFrame, min_shared: int = 3) -> DataFrame:
     """Unordered pairs of people credited together on at least ``min_shared`` titles.
 
-    Only people with at least ``min_shared`` distinct titles can form such a
-    pair, and only titles with two such people can contribute, so both are
-    pruned before the self-join on title.  Pair counts are combined map-side.
+    An exact set-overlap join with prefix filtering (see
+    :mod:`reelhouse.operators.overlap`): pairs inside a title are only formed
+    among people for whom it is one of their rarer titles, so a title with a
+    huge cast is not expanded into all its pairs.
     """
-    inc = credits.select("tconst", "nconst").where(F.col("nconst").isNotNull()).distinct()
-    active = inc.groupBy("nconst").agg(F.count("*").alias("n")).where(F.col("n") >= min_shared)
-    inc = inc.join(active.select("nconst"), "nconst", "left_semi")
-    shared_titles = inc.groupBy("tconst").agg(F.count("*").alias("m")).where(F.col("m") >= 2)
-    inc = inc.join(shared_titles.select("tconst"), "tconst", "left_semi")
-    a = inc.select("tconst", F.col("nconst").alias("nconst_a"))
-    b = inc.select("tconst", F.col("nconst").alias("nconst_b"))
-    pairs = a.join(b, "tconst").where(F.col("nconst_a") < F.col("nconst_b"))
-    counted = pairs.groupBy("nconst_a", "nconst_b").agg(F.count("*").alias("shared"))
-    return counted.where(F.col("shared") >= min_shared).select(
-        "nconst_a", "nconst_b", F.col("shared").cast("long").alias("shared")
-    )
+    pairs = pairs_sharing(credits, "nconst", "tconst", min_shared)
+    return pairs.select("nconst_a", "nconst_b", "shared")
 
 
 def akas_region_summary(akas: DataFrame) -> DataFrame:

@@ -165,3 +165,34 @@ def test_graph_algorithms_on_delivered_credits(spark, small_dir):
     source = "nm0000042"
     dist = {r.nconst: r.distance for r in shortest_distances(credits, "nconst", "tconst", source).collect()}
     assert dist == _brute_distances(pairs, source)
+
+
+def _brute_pairs(pairs, t):
+    by_m = defaultdict(set)
+    for m, g in pairs:
+        by_m[m].add(g)
+    out = {}
+    names = sorted(by_m)
+    for i, a in enumerate(names):
+        for b in names[i + 1:]:
+            n = len(by_m[a] & by_m[b])
+            if n >= t:
+                out[(a, b)] = n
+    return out
+
+
+def test_pairs_sharing_matches_brute_force_with_a_huge_group(spark):
+    from reelhouse.operators.overlap import pairs_sharing
+
+    rnd = random.Random(5)
+    # Made-up memberships: random small groups, plus one group holding everyone.
+    people = [f"p{i:03d}" for i in range(120)]
+    pairs = {(p, "everyone") for p in people}
+    for g in range(300):
+        for p in rnd.sample(people[:40], rnd.randint(2, 5)):
+            pairs.add((p, f"g{g}"))
+    pairs = sorted(pairs)
+    df = spark.createDataFrame(pairs, "nconst string, tconst string")
+    for t in (2, 3, 4):
+        got = {(r.nconst_a, r.nconst_b): r.shared for r in pairs_sharing(df, "nconst", "tconst", t).collect()}
+        assert got == _brute_pairs(pairs, t)
