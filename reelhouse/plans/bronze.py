@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.parsing import MISSING_MARKER
 from reelhouse.operators.cleaning import null_sentinels
-from reelhouse.schemas import SOURCE_COLUMNS, SOURCE_TABLES
-from reelhouse.sources.catalog import Lake, read_layer_table, write_layer_table
+from reelhouse.schemas import SOURCE_TABLES
+from reelhouse.sources.catalog import Lake, summary_frame, write_layer_table
 
 # Cells that mean "missing": the delivery's marker, and an empty field.
 MISSING_TOKENS = (MISSING_MARKER, "")
@@ -22,32 +22,24 @@ def bronze_table(source: DataFrame) -> DataFrame:
     return null_sentinels(source, MISSING_TOKENS)
 
 
-def null_cell_count(df: DataFrame) -> DataFrame:
-    """One row: ``rows`` and ``null_cells`` (NULL cells over all columns)."""
-    nulls = sum(
-        (F.count(F.when(F.col(f"`{c}`").isNull(), 1)) for c in df.columns), F.lit(0)
-    )
-    return df.agg(F.count("*").alias("rows"), nulls.cast("long").alias("null_cells"))
+def null_cells(df: DataFrame):
+    """Aggregate: NULL cells over all columns of ``df``."""
+    per_row = sum((F.col(f"`{c}`").isNull().cast("long") for c in df.columns), F.lit(0))
+    return F.coalesce(F.sum(per_row), F.lit(0)).cast("long")
 
 
 def bronze_load(spark: SparkSession, sources: Mapping[str, DataFrame], lake: Lake) -> DataFrame:
     """Write one bronze table per source, replacing earlier contents.
 
-    Returns ``table_name, rows, null_cells`` computed from the written tables.
+    Returns ``table_name, rows, null_cells``, measured while each table is
+    written.
     """
+    report = []
     for name in SOURCE_TABLES:
-        write_layer_table(bronze_table(sources[name]), lake, "bronze", name)
-    return bronze_summary(spark, lake)
-
-
-def bronze_summary(spark: SparkSession, lake: Lake) -> DataFrame:
-    parts = [
-        null_cell_count(read_layer_table(spark, lake, "bronze", name)).select(
-            F.lit(name).alias("table_name"), "rows", "null_cells"
+        table = bronze_table(sources[name])
+        measured = write_layer_table(
+            table, lake, "bronze", name,
+            metrics={"rows": F.count(F.lit(1)), "null_cells": null_cells(table)},
         )
-        for name in SOURCE_COLUMNS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        report.append((name, measured["rows"], measured["null_cells"]))
+    return summary_frame(spark, report, "table_name string, rows bigint, null_cells bigint")

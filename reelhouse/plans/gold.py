@@ -28,6 +28,8 @@ from reelhouse.sources.catalog import (
     ensure_namespace,
     promote_table,
     read_layer_table,
+    row_count,
+    summary_frame,
     write_layer_table,
     write_partitioned,
 )
@@ -145,13 +147,13 @@ def gold_tables(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def write_fact_final(df: DataFrame, lake: Lake) -> None:
+def write_fact_final(df: DataFrame, lake: Lake) -> dict:
     """Store the wide fact partitioned by title type and start year, replacing all
-    earlier partitions; NULL values form their own partition."""
+    earlier partitions; NULL values form their own partition.  Returns its row count."""
     ensure_namespace(df.sparkSession, lake, "gold")
-    write_partitioned(
+    return write_partitioned(
         df, lake.namespace("gold"), "fact_final", lake.path("gold", "fact_final"),
-        list(FACT_FINAL_PARTITIONS), sort_cols=["tconst"],
+        list(FACT_FINAL_PARTITIONS), sort_cols=["tconst"], metrics=row_count(),
     )
 
 
@@ -165,56 +167,47 @@ def gold_load(spark: SparkSession, lake: Lake) -> DataFrame:
 
     Dimensions are written first and read back, so every fact of the run uses
     exactly the stored keys and no dimension is computed twice.
-    Returns ``table_name, rows``.
+    Returns ``table_name, rows``, counted while writing.
     """
     silver = {n: read_layer_table(spark, lake, "silver", n) for n in
               ("title_basics", "title_ratings", "name_basics", "title_principals", "title_akas")}
     titles, names = silver["title_basics"], silver["name_basics"]
-    write_layer_table(dim_genres(titles), lake, "gold", "dim_genres")
-    write_layer_table(dim_professions(names), lake, "gold", "dim_professions")
-    write_layer_table(dim_titles(titles), lake, "gold", "dim_titles")
-    write_layer_table(dim_peoples(names), lake, "gold", "dim_peoples")
+    rows: dict[str, int] = {}
+
+    def put(df: DataFrame, name: str) -> None:
+        rows[name] = write_layer_table(df, lake, "gold", name, metrics=row_count())["rows"]
+
+    put(dim_titles(titles), "dim_titles")
+    put(dim_genres(titles), "dim_genres")
+    put(dim_peoples(names), "dim_peoples")
+    put(dim_professions(names), "dim_professions")
     genres = read_layer_table(spark, lake, "gold", "dim_genres")
     professions = read_layer_table(spark, lake, "gold", "dim_professions")
-    write_layer_table(fact_people_related(names, professions), lake, "gold", "fact_people_related")
-    write_layer_table(
-        fact_title_related(titles, genres, silver["title_ratings"]), lake, "gold",
-        "fact_title_related",
-    )
-    write_fact_final(
+    put(fact_people_related(names, professions), "fact_people_related")
+    put(fact_title_related(titles, genres, silver["title_ratings"]), "fact_title_related")
+    rows["fact_final"] = write_fact_final(
         fact_final(
             read_layer_table(spark, lake, "gold", "fact_people_related"),
             read_layer_table(spark, lake, "gold", "fact_title_related"),
             read_layer_table(spark, lake, "gold", "dim_titles"),
         ),
         lake,
-    )
-    gold_passthrough(spark, lake)
-    return layer_counts(spark, lake, "gold", list(GOLD_SCHEMAS))
+    )["rows"]
+    rows.update(gold_passthrough(spark, lake))
+    return summary_frame(spark, [(n, rows[n]) for n in GOLD_SCHEMAS], "table_name string, rows bigint")
 
 
 PASSTHROUGH_TABLES = ("title_akas", "title_principals")
 
 
-def gold_passthrough(spark: SparkSession, lake: Lake) -> None:
-    """Copy the typed alternate titles and credits to gold unchanged (no fact uses them)."""
+def gold_passthrough(spark: SparkSession, lake: Lake) -> dict[str, int]:
+    """Copy the typed alternate titles and credits to gold unchanged (no fact uses them).
+    Returns each copy's row count."""
     ensure_namespace(spark, lake, "gold")
-    for name in PASSTHROUGH_TABLES:
-        promote_table(
+    return {
+        name: promote_table(
             spark, f"{lake.namespace('silver')}.{name}", f"{lake.namespace('gold')}.{name}",
-            lake.path("gold", name),
-        )
-
-
-def layer_counts(spark: SparkSession, lake: Lake, layer: str, names: list[str]) -> DataFrame:
-    """``table_name, rows`` for stored tables of a layer."""
-    parts = [
-        read_layer_table(spark, lake, layer, n).agg(
-            F.lit(n).alias("table_name"), F.count("*").alias("rows")
-        )
-        for n in names
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            lake.path("gold", name), metrics=row_count(),
+        )["rows"]
+        for name in PASSTHROUGH_TABLES
+    }

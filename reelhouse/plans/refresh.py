@@ -13,11 +13,10 @@ from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.plans import bronze, gold, serving, silver
-from reelhouse.schemas import GOLD_SCHEMAS, LAYERS, SERVING_SPECS, SOURCE_TABLES
-from reelhouse.sources.catalog import Lake
+from reelhouse.schemas import LAYERS
+from reelhouse.sources.catalog import Lake, summary_frame
 
 
 def _marker(lake: Lake, layer: str) -> str:
@@ -46,18 +45,6 @@ def first_incomplete(spark: SparkSession, lake: Lake) -> str | None:
     return None
 
 
-def _summary(spark: SparkSession, lake: Lake, layer: str) -> DataFrame:
-    if layer == "bronze":
-        out = bronze.bronze_summary(spark, lake).select("table_name", "rows")
-    elif layer == "silver":
-        out = gold.layer_counts(spark, lake, "silver", list(SOURCE_TABLES))
-    elif layer == "gold":
-        out = gold.layer_counts(spark, lake, "gold", list(GOLD_SCHEMAS))
-    else:
-        out = gold.layer_counts(spark, lake, "serving", list(SERVING_SPECS))
-    return out.select(F.lit(layer).alias("layer"), "table_name", F.col("rows").cast("long"))
-
-
 def refresh_layers(
     spark: SparkSession,
     lake: Lake,
@@ -77,19 +64,18 @@ def refresh_layers(
         raise RuntimeError(f"layer {LAYERS[i - 1]} is incomplete; restart from it")
     if i == 0 and sources is None:
         raise ValueError("the bronze layer needs the delivered sources")
+    report = []
     for layer in LAYERS[i: j + 1]:
         _mark(spark, lake, layer, False)
         if layer == "bronze":
-            bronze.bronze_load(spark, sources, lake)
+            written = bronze.bronze_load(spark, sources, lake)
         elif layer == "silver":
-            silver.silver_load(spark, lake)
+            written = silver.silver_load(spark, lake)
         elif layer == "gold":
-            gold.gold_load(spark, lake)
+            written = gold.gold_load(spark, lake)
         else:
-            serving.serving_load(spark, lake)
+            written = serving.serving_load(spark, lake)
         _mark(spark, lake, layer, True)
-    parts = [_summary(spark, lake, layer) for layer in LAYERS[i: j + 1]]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        # One row per written table: a report of at most a few dozen rows.
+        report += [(layer, r["table_name"], r["rows"]) for r in written.collect()]
+    return summary_frame(spark, report, "layer string, table_name string, rows bigint")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.operators.cleaning import conform_schema
 from reelhouse.operators.layout import cluster_rows
@@ -22,7 +21,9 @@ from reelhouse.sources.catalog import (
     by_partition_folder,
     check_schema,
     read_layer_table,
+    row_count,
     stage_slot,
+    summary_frame,
 )
 
 
@@ -50,21 +51,22 @@ def laid_out(df: DataFrame, spec: ServingSpec) -> DataFrame:
 
 def publish_tables(
     spark: SparkSession, lake: Lake, tables: Mapping[str, DataFrame]
-) -> dict[str, str]:
-    """Publish several serving tables all-or-nothing; returns the active slot per table.
+) -> dict[str, tuple[str, int]]:
+    """Publish several serving tables all-or-nothing.
 
     Every schema is conformed and checked before any write; all slots are
-    written before any view moves.
+    written before any view moves.  Returns each table's active slot and its
+    row count (measured while writing).
     """
     specs = [SERVING_SPECS[n] for n in tables]
     ready = {s.name: laid_out(conform_for_serving(tables[s.name], s), s) for s in specs}
-    slots = {
-        s.name: stage_slot(ready[s.name], lake, "serving", s.name, s.partition_by)
+    staged = {
+        s.name: stage_slot(ready[s.name], lake, "serving", s.name, s.partition_by, row_count())
         for s in specs
     }
     for s in specs:
-        activate_slot(spark, lake, "serving", s.name, slots[s.name], [f.name for f in s.schema.fields])
-    return slots
+        activate_slot(spark, lake, "serving", s.name, staged[s.name][0], [f.name for f in s.schema.fields])
+    return {n: (slot, measured["rows"]) for n, (slot, measured) in staged.items()}
 
 
 def publish_table(df: DataFrame, spec: ServingSpec, lake: Lake) -> DataFrame:
@@ -81,12 +83,7 @@ def serving_load(spark: SparkSession, lake: Lake, names: Sequence[str] | None =
     """Publish the gold tables as serving tables; returns ``table_name, rows``."""
     names = list(names or SERVING_SPECS)
     gold = {n: read_layer_table(spark, lake, "gold", SERVING_SPECS[n].source) for n in names}
-    publish_tables(spark, lake, gold)
-    parts = [
-        read_serving(spark, lake, n).agg(F.lit(n).alias("table_name"), F.count("*").alias("rows"))
-        for n in names
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    published = publish_tables(spark, lake, gold)
+    return summary_frame(
+        spark, [(n, published[n][1]) for n in names], "table_name string, rows bigint"
+    )

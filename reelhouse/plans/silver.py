@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.observation import Observation
 
 from reelhouse.functions.parsing import (
     split_list,
@@ -18,7 +19,7 @@ from reelhouse.functions.parsing import (
     strict_int_or_fail,
 )
 from reelhouse.schemas import LIST_COLUMNS, SILVER_SCHEMAS, SOURCE_TABLES, TYPED_COLUMNS
-from reelhouse.sources.catalog import Lake, read_layer_table, write_layer_table
+from reelhouse.sources.catalog import Lake, read_layer_table, summary_frame, write_layer_table
 
 _LENIENT = {"int": strict_int, "float": strict_float}
 _STRICT = {"int": strict_int_or_fail, "float": strict_float_or_fail}
@@ -79,23 +80,20 @@ def silver_load(spark: SparkSession, lake: Lake, on_error: str = "null") -> Data
     """Read the bronze tables through the catalog and write the five silver tables.
 
     Returns ``table_name, rows, failed_casts``: failed casts are present bronze
-    values in typed columns that became NULL.
+    values in typed columns that became NULL.  Both are measured on the bronze
+    rows as they stream into the write, in the same pass.
     """
-    summaries = []
+    report = []
     for name in SOURCE_TABLES:
         bronze = read_layer_table(spark, lake, "bronze", name)
-        write_layer_table(silver_table(name, bronze, on_error), lake, "silver", name)
-        failed = sum(
-            (F.count(F.when(test, 1)) for _, test in failed_cast_flags(name, bronze)), F.lit(0)
+        failed = sum((test.cast("long") for _, test in failed_cast_flags(name, bronze)), F.lit(0))
+        observation = Observation()
+        measured_input = bronze.observe(
+            observation,
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(failed), F.lit(0)).cast("long").alias("failed_casts"),
         )
-        summaries.append(
-            bronze.agg(
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("rows"),
-                failed.cast("long").alias("failed_casts"),
-            )
-        )
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+        write_layer_table(silver_table(name, measured_input, on_error), lake, "silver", name)
+        m = observation.get
+        report.append((name, m["rows"], m["failed_casts"]))
+    return summary_frame(spark, report, "table_name string, rows bigint, failed_casts bigint")

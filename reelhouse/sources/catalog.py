@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.observation import Observation
 
 from reelhouse.session import lake_root, session_settings
 
@@ -78,15 +81,24 @@ def write_table(
     mode: str = "overwrite",
     fmt: str = "parquet",
     partition_cols: Sequence[str] | None = None,
-) -> None:
+    metrics: Mapping[str, Column] | None = None,
+) -> dict[str, Any]:
     """Write and register a table, creating its namespace if needed.
 
     With a path the table is external; without one it is managed.  Parquet is
     written with Snappy compression.  Partitioned overwrites are static: every
     earlier partition is replaced.
+
+    ``metrics`` are aggregate expressions over the written rows (such as a row
+    count), computed while writing instead of by reading the table again;
+    their values are returned.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    observation = None
+    if metrics:
+        observation = Observation()
+        df = df.observe(observation, *[e.alias(k) for k, e in metrics.items()])
     writer = (
         df.write.format(fmt).mode(mode)
         .option("compression", "snappy")
@@ -96,13 +108,19 @@ def write_table(
         writer = writer.option("path", path)
     if not partition_cols:
         writer.saveAsTable(f"`{namespace}`.`{name}`")
-        return
-    # Every task writes one file per partition folder it holds.  Merging
-    # small shuffle partitions would leave a few tasks writing hundreds of
-    # folders each, so merging is off while the rows are laid out; splitting
-    # oversized partitions stays on.
-    with session_settings(spark, {COALESCE_SETTING: "false"}):
-        writer.partitionBy(*partition_cols).saveAsTable(f"`{namespace}`.`{name}`")
+    else:
+        # Every task writes one file per partition folder it holds.  Merging
+        # small shuffle partitions would leave a few tasks writing hundreds of
+        # folders each, so merging is off while the rows are laid out;
+        # splitting oversized partitions stays on.
+        with session_settings(spark, {COALESCE_SETTING: "false"}):
+            writer.partitionBy(*partition_cols).saveAsTable(f"`{namespace}`.`{name}`")
+    return dict(observation.get) if observation is not None else {}
+
+
+def row_count() -> dict[str, Column]:
+    """The metric of a written table's row count."""
+    return {"rows": F.count(F.lit(1))}
 
 
 def write_layer_table(
@@ -112,11 +130,12 @@ def write_layer_table(
     name: str,
     partition_cols: Sequence[str] | None = None,
     path: str | None = None,
-) -> None:
+    metrics: Mapping[str, Column] | None = None,
+) -> dict[str, Any]:
     ensure_namespace(df.sparkSession, lake, layer)
-    write_table(
+    return write_table(
         df, lake.namespace(layer), name, path or lake.path(layer, name),
-        partition_cols=partition_cols,
+        partition_cols=partition_cols, metrics=metrics,
     )
 
 
@@ -132,17 +151,23 @@ def by_partition_folder(df: DataFrame, cols: Sequence[str], sort_cols: Sequence[
 
 def write_partitioned(
     df: DataFrame, namespace: str, name: str, path: str, cols: Sequence[str],
-    sort_cols: Sequence[str] = (),
-) -> None:
+    sort_cols: Sequence[str] = (), metrics: Mapping[str, Column] | None = None,
+) -> dict[str, Any]:
     """Write a table partitioned by ``cols``, replacing all earlier partitions."""
-    write_table(by_partition_folder(df, cols, sort_cols), namespace, name, path, partition_cols=cols)
+    return write_table(
+        by_partition_folder(df, cols, sort_cols), namespace, name, path,
+        partition_cols=cols, metrics=metrics,
+    )
 
 
-def promote_table(spark: SparkSession, source: str, target: str, path: str) -> None:
+def promote_table(
+    spark: SparkSession, source: str, target: str, path: str,
+    metrics: Mapping[str, Column] | None = None,
+) -> dict[str, Any]:
     """Copy a catalog table unchanged to another namespace: ``ns.name`` to ``ns.name``."""
     src_ns, src_name = source.split(".", 1)
     dst_ns, dst_name = target.split(".", 1)
-    write_table(read_table(spark, src_ns, src_name), dst_ns, dst_name, path)
+    return write_table(read_table(spark, src_ns, src_name), dst_ns, dst_name, path, metrics=metrics)
 
 
 def query_layer(spark: SparkSession, namespace: str, sql: str) -> DataFrame:
@@ -183,24 +208,25 @@ def stage_slot(
     layer: str,
     name: str,
     partition_cols: Sequence[str] = (),
-) -> str:
+    metrics: Mapping[str, Column] | None = None,
+) -> tuple[str, dict[str, Any]]:
     """Write ``df`` to the inactive slot of a published table and return that slot.
 
     Published tables have two storage slots, ``a`` and ``b``.  Readers go
     through a view that points at the active slot, so writing the other slot
     never disturbs them.  Call :func:`activate_slot` once every table of a
-    run is staged.
+    run is staged.  Returns the slot and the write's ``metrics``.
     """
     spark = df.sparkSession
     ensure_namespace(spark, lake, layer)
     view = lake.qualified(layer, name)
     slot = "b" if _slot_of(spark, view) == "a" else "a"
     target = f"{name}__{slot}"
-    write_table(
+    measured = write_table(
         df, lake.namespace(layer), target, lake.path(layer, f"{name}/slot={slot}"),
-        partition_cols=list(partition_cols) or None,
+        partition_cols=list(partition_cols) or None, metrics=metrics,
     )
-    return slot
+    return slot, measured
 
 
 def activate_slot(
@@ -214,3 +240,8 @@ def activate_slot(
         f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('reelhouse.slot' = '{slot}') "
         f"AS SELECT {cols} FROM {lake.qualified(layer, f'{name}__{slot}')}"
     )
+
+
+def summary_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small report DataFrame from measured values (one row per written table)."""
+    return spark.createDataFrame(rows, schema)
