@@ -295,6 +295,11 @@ def split_invalid_ratings(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
+def title_credit_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per credited title: missing, repeated and absent credit positions."""
+    return quality.title_credit_gaps(silver_tables(spark, root)["title_principals"])
+
+
 def dangling_references(spark: SparkSession, root: str) -> DataFrame:
     """References to ids that no title or person row carries, per relation."""
     return quality.dangling_references(silver_tables(spark, root))

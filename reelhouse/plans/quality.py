@@ -219,3 +219,33 @@ def duplicate_report(bronze: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def title_credit_gaps(credits: DataFrame) -> DataFrame:
+    """Per credited title: credit rows, distinct positions, the highest position, positions
+    1..highest with no credit, positions held by two or more credits, and credits without
+    a position.
+
+    Counted per (title, position) first, so a title with many credits is reduced
+    map-side before its own aggregation.
+    """
+    per_position = credits.groupBy("tconst", "ordering").agg(F.count("*").alias("n"))
+    valid = F.col("ordering").isNotNull()
+    out = per_position.groupBy("tconst").agg(
+        F.sum("n").alias("credits"),
+        F.count(F.when(valid, 1)).alias("positions"),
+        F.max("ordering").alias("max_position"),
+        F.count(F.when(valid & (F.col("ordering") >= 1), 1)).alias("_in_range"),
+        F.count(F.when(valid & (F.col("n") >= 2), 1)).alias("repeated_positions"),
+        F.coalesce(F.sum(F.when(~valid, F.col("n"))), F.lit(0)).alias("null_positions"),
+    )
+    missing = F.greatest(F.coalesce(F.col("max_position"), F.lit(0)), F.lit(0)) - F.col("_in_range")
+    return out.select(
+        "tconst",
+        F.col("credits").cast("long").alias("credits"),
+        F.col("positions").cast("long").alias("positions"),
+        "max_position",
+        missing.cast("long").alias("missing_positions"),
+        F.col("repeated_positions").cast("long").alias("repeated_positions"),
+        F.col("null_positions").cast("long").alias("null_positions"),
+    )

@@ -586,3 +586,14 @@ SELECT path, path_date, received_at,
        CAST(date_diff('day', path_date, CAST(timezone('UTC', received_at) AS DATE)) AS INTEGER) AS days_late
 FROM f
 WHERE date_diff('day', path_date, CAST(timezone('UTC', received_at) AS DATE)) >= 1"""
+
+TITLE_CREDIT_GAPS = _BASE + """,
+per AS (SELECT tconst, ordering, count(*) AS n FROM s_title_principals GROUP BY tconst, ordering)
+SELECT tconst, CAST(sum(n) AS BIGINT) AS credits,
+       CAST(count(ordering) AS BIGINT) AS positions,
+       max(ordering) AS max_position,
+       CAST(greatest(coalesce(max(ordering), 0), 0)
+            - count(*) FILTER (WHERE ordering >= 1) AS BIGINT) AS missing_positions,
+       CAST(count(*) FILTER (WHERE ordering IS NOT NULL AND n >= 2) AS BIGINT) AS repeated_positions,
+       CAST(coalesce(sum(n) FILTER (WHERE ordering IS NULL), 0) AS BIGINT) AS null_positions
+FROM per GROUP BY tconst"""

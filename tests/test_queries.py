@@ -76,6 +76,7 @@ CASES = {
     "validate_deliveries": (jobs.validate_deliveries, ref.VALIDATE_DELIVERIES),
     "quarantine_bad_lines": (jobs.quarantine_bad_lines, ref.QUARANTINE_BAD_LINES),
     "late_delivery_report": (jobs.late_delivery_report, ref.LATE_DELIVERY_REPORT),
+    "title_credit_gaps": (jobs.title_credit_gaps, ref.TITLE_CREDIT_GAPS),
 }
 
 # Folders checked: the smallest scale, and a copy with nulls and repeats when present.
