@@ -125,3 +125,34 @@ def test_file_manifest(spark, scratch):
     assert [(r.file_name, r.lines, r.bytes) for r in rows] == [("title.ratings.tsv", 2, len(content.encode()))]
     with pytest.raises(FileNotFoundError):
         source_manifest_files(spark, folder, "*.csv")
+
+
+def test_quoted_lines_match_the_csv_reader_on_written_files(spark, small_dir, scratch):
+    """Round trip: each delivered file written out as text and read by Spark's CSV
+    reader with quoting on gives the same records as parsing its lines in place."""
+    from collections import Counter
+
+    from reelhouse.schemas import SOURCE_COLUMNS, source_file_name
+
+    lines = read_deliveries(spark, small_dir)
+    parsed = deliveries.read_delimited_quoted(lines)
+    files = [r.path for r in lines.select("path").distinct().collect() if r.path.endswith(".tsv")]
+    folder = os.path.join(scratch, "roundtrip")
+    by_name = {source_file_name(t): t for t in SOURCE_COLUMNS}
+    for path in files:
+        rows = lines.where(F.col("path") == path).orderBy("line_no").collect()
+        local = os.path.join(folder, path.replace("/", "_"))
+        os.makedirs(folder, exist_ok=True)
+        with open(local, "w", encoding="utf-8", newline="") as f:
+            for r in rows:
+                f.write(r.line.removesuffix("\r") + "\n")
+        table = by_name[path.rsplit("/", 1)[-1]]
+        schema = ", ".join(f"`{c}` string" for c in SOURCE_COLUMNS[table])
+        read = (
+            spark.read.schema(schema).option("sep", "\t").option("quote", '"')
+            .option("header", True).option("mode", "PERMISSIVE").csv(local)
+            .replace("\\N", None)
+        )
+        want = Counter(tuple(r) for r in read.collect())
+        got = Counter(tuple(r.fields) for r in parsed.where(F.col("path") == path).collect())
+        assert got == want, path
