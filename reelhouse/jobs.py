@@ -206,7 +206,7 @@ def cluster_rows(spark: SparkSession, root: str) -> DataFrame:
     lake = _lake(spark, root)
     titles = gold.dim_titles(silver_tables(spark, root)["title_basics"])
     stored = _written(spark, lake, "gold", "dim_titles_clustered",
-                      _cluster_rows(titles, ["titleType", "startYear"]))
+                      _cluster_rows(titles, ["titleType", "startYear"], ["tconst"]))
     return stored.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(
         F.count("*").alias("rows"),
         F.min("titleType").alias("min_titleType"), F.max("titleType").alias("max_titleType"),

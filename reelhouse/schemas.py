@@ -167,10 +167,11 @@ SERVING_SPECS: dict[str, ServingSpec] = {
         ServingSpec(
             "fact_people_related", "fact_people_related",
             GOLD_SCHEMAS["fact_people_related"], ("nconst",),
+            tiebreak=("people_known_for_title", "profession_id"),
         ),
         ServingSpec(
             "fact_title_related", "fact_title_related",
-            GOLD_SCHEMAS["fact_title_related"], ("tconst",),
+            GOLD_SCHEMAS["fact_title_related"], ("tconst",), tiebreak=("genre_id",),
         ),
     )
 }
