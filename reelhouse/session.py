@@ -6,6 +6,7 @@ reads it from the session and never invents a machine-local folder.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -44,12 +45,17 @@ def lake_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once to the shared checkpoint folder and read it back, cutting its lineage.
 
-    A reliable checkpoint survives the loss of executors, unlike a local one.
+    The copy is Parquet (columnar and compressed, unlike a checkpoint of
+    serialized rows) in a fresh folder of its own.  It lives in the shared
+    folder, so it survives the loss of executors; anything computed before
+    it, including non-deterministic ids, is fixed once written.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/reelhouse-stage-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 @contextmanager
