@@ -53,3 +53,28 @@ def test_stopped_refresh_restarts_from_first_incomplete_layer(spark, scratch, sm
     assert len(full) == 5 + 5 + 9 + 7
     served = serving.read_serving(spark, lake, "fact_final")
     assert [f.name for f in served.schema.fields] == [f.name for f in SERVING_SPECS["fact_final"].schema.fields]
+
+
+def test_second_refresh_writes_identical_tables(spark, scratch, small_dir):
+    from collections import Counter
+
+    from reelhouse.sources.catalog import read_layer_table
+
+    lake = Lake(f"{scratch}/lake-rerun", "rerun_")
+    sources = {t: read_source(spark, small_dir, t) for t in SOURCE_TABLES}
+    tables = [("silver", "title_basics"), ("gold", "dim_genres"), ("gold", "dim_professions"),
+              ("gold", "fact_people_related"), ("gold", "fact_final"), ("serving", "fact_final")]
+
+    def snapshot():
+        return {
+            (layer, name): Counter(
+                tuple(tuple(v) if isinstance(v, list) else v for v in r)
+                for r in read_layer_table(spark, lake, layer, name).collect()
+            )
+            for layer, name in tables
+        }
+
+    refresh.refresh_layers(spark, lake, sources)
+    first = snapshot()
+    refresh.refresh_layers(spark, lake, sources)
+    assert snapshot() == first
