@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import random
 from collections import Counter, defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.operators.cleaning import deduplicate, deduplicate_max, split_invalid
