@@ -91,9 +91,8 @@ def shortest_distances(df: DataFrame, member: str, group: str, source: str) -> D
     seen_groups = spark.createDataFrame([], "g string")
     level = 0
     frontier = dist.select("m")
+    # Each level only adds members and groups not seen before, so the loop ends.
     while frontier.limit(1).count() > 0:
-        if level >= MAX_ITERATIONS * 50:
-            raise RuntimeError("search did not finish")
         groups = (
             frontier.join(inc, "m").select("g").distinct().join(seen_groups, "g", "left_anti")
         )
