@@ -65,7 +65,10 @@ CORRUPT = "_corrupt_record"
 def read_validated(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t") -> DataFrame:
     """Read delimited text against a declared schema.
 
-    The header must name the declared columns in order, or the read fails.
+    Every file's header must name the declared columns in order, or the read
+    fails: the scan checks each file's header as it opens it (schema
+    enforcement off), and the first line is also checked up front so a wrong
+    header fails before any work starts.
     Lines with too few or too many fields are kept with ``_corrupt_record``
     holding the raw line; valid lines have it NULL.  The corrupt column is
     materialized together with all columns, so column pruning cannot hide a

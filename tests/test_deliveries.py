@@ -156,3 +156,15 @@ def test_quoted_lines_match_the_csv_reader_on_written_files(spark, small_dir, sc
         want = Counter(tuple(r) for r in read.collect())
         got = Counter(tuple(r.fields) for r in parsed.where(F.col("path") == path).collect())
         assert got == want, path
+
+
+def test_validated_read_checks_every_file_header(spark, scratch):
+    folder = os.path.join(scratch, "two-files")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up files: a good one, and one whose header has two columns swapped.
+    with open(os.path.join(folder, "a.tsv"), "w", encoding="utf-8") as f:
+        f.write("tconst\taverageRating\tnumVotes\ntt0000001\t7.0\t3\n")
+    with open(os.path.join(folder, "b.tsv"), "w", encoding="utf-8") as f:
+        f.write("tconst\tnumVotes\taverageRating\ntt0000002\t5\t6.0\n")
+    with pytest.raises(Exception):
+        read_validated(spark, folder, bronze_schema("title_ratings")).collect()
