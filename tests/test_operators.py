@@ -194,3 +194,34 @@ def test_pairs_sharing_matches_brute_force_with_a_huge_group(spark):
     for t in (2, 3, 4):
         got = {(r.nconst_a, r.nconst_b): r.shared for r in pairs_sharing(df, "nconst", "tconst", t).collect()}
         assert got == _brute_pairs(pairs, t)
+
+
+def test_wide_fact_with_a_hot_title_equals_plain_joins(spark):
+    from reelhouse.plans import gold
+    from reelhouse.session import session_settings
+
+    # Made-up bridges: one title linked from most people-bridge rows.
+    people = [(f"nm{i:07d}", "tt0000042", i % 3) for i in range(400)]
+    people += [(f"nm{i:07d}", f"tt{i % 9:07d}", None) for i in range(60)] + [("nm0000001", "tt9999999", 1)]
+    p_df = spark.createDataFrame(people, "nconst string, people_known_for_title string, profession_id int")
+    titles = [(f"tt{i:07d}", "movie", f"T{i}", f"O{i}", 0, None, "90", "movie", 2000 + i % 3) for i in range(12)]
+    titles += [("tt0000042", "short", "Hot", "Hot", 0, None, "5", "short", None)]
+    d_df = spark.createDataFrame(
+        [(t[0], t[7], t[2], t[3], t[4], t[8], t[5], t[6]) for t in titles],
+        "tconst string, titleType string, primaryTitle string, originalTitle string, isAdult int, "
+        "startYear int, endYear int, runtimeMinutes string",
+    )
+    t_df = spark.createDataFrame(
+        [(t[0], g, 7.0, 10) for t in titles for g in (1, None)],
+        "tconst string, genre_id int, averageRating float, numVotes int",
+    )
+    # Many shuffle partitions make the hot title exceed two tasks' worth of rows.
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        got = Counter(map(tuple, gold.fact_final(p_df, t_df, d_df).collect()))
+    plain = p_df.join(t_df, F.col("people_known_for_title") == F.col("tconst"), "right").join(
+        d_df.drop("primaryTitle").withColumnRenamed("tconst", "d_tconst")
+        .join(d_df.select(F.col("tconst").alias("d_tconst"), "primaryTitle"), "d_tconst"),
+        F.col("tconst") == F.col("d_tconst"),
+    ).select(*gold.FACT_FINAL_COLUMNS)
+    assert got == Counter(map(tuple, plain.collect()))
+    assert sum(n for row, n in got.items() if row[0] == "tt0000042") == 400 * 2
