@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.session import materialize
+from reelhouse.session import materialize, stage_folder
 
 MAX_ITERATIONS = 200
 
@@ -83,23 +83,30 @@ def shortest_distances(df: DataFrame, member: str, group: str, source: str) -> D
 
     One step goes from a member to the groups it is in, then to their other
     members.  The source has distance 0; unreachable members are absent.
+    Reached members and groups are appended level by level to two folders in
+    the shared checkpoint folder, so each level writes only its new rows and
+    reads earlier levels back from storage.
     """
-    inc = materialize(memberships(df, member, group))
     spark = df.sparkSession
-    frontier = inc.where(F.col("m") == F.lit(source)).select("m").distinct()
-    dist = materialize(frontier.select("m", F.lit(0).alias("d")))
-    seen_groups = spark.createDataFrame([], "g string")
+    inc = materialize(memberships(df, member, group))
+    base = stage_folder(spark)
+    members_path, groups_path = f"{base}/members", f"{base}/groups"
+    start = inc.where(F.col("m") == F.lit(source)).select("m").distinct()
+    start.withColumn("d", F.lit(0)).write.parquet(members_path)
+    spark.createDataFrame([], "g string, d int").write.parquet(groups_path)
     level = 0
-    frontier = dist.select("m")
+    frontier = spark.read.parquet(members_path).where(F.col("d") == level).select("m")
     # Each level only adds members and groups not seen before, so the loop ends.
     while frontier.limit(1).count() > 0:
-        groups = (
-            frontier.join(inc, "m").select("g").distinct().join(seen_groups, "g", "left_anti")
-        )
-        groups = materialize(groups)
-        seen_groups = materialize(seen_groups.unionByName(groups))
+        seen_groups = spark.read.parquet(groups_path).select("g")
+        groups = frontier.join(inc, "m").select("g").distinct().join(seen_groups, "g", "left_anti")
+        groups.withColumn("d", F.lit(level)).write.mode("append").parquet(groups_path)
+        new_groups = spark.read.parquet(groups_path).where(F.col("d") == level).select("g")
         level += 1
-        reached = groups.join(inc, "g").select("m").distinct().join(dist, "m", "left_anti")
-        frontier = materialize(reached)
-        dist = materialize(dist.unionByName(frontier.select("m", F.lit(level).alias("d"))))
-    return dist.select(F.col("m").alias(member), F.col("d").cast("int").alias("distance"))
+        seen = spark.read.parquet(members_path).select("m")
+        reached = new_groups.join(inc, "g").select("m").distinct().join(seen, "m", "left_anti")
+        reached.withColumn("d", F.lit(level)).write.mode("append").parquet(members_path)
+        frontier = spark.read.parquet(members_path).where(F.col("d") == level).select("m")
+    return spark.read.parquet(members_path).select(
+        F.col("m").alias(member), F.col("d").cast("int").alias("distance")
+    )

@@ -44,6 +44,11 @@ def lake_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/reelhouse-lake"
 
 
+def stage_folder(spark: SparkSession) -> str:
+    """A fresh folder path inside the shared checkpoint folder, for this run only."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/reelhouse-stage-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back, cutting its lineage.
 
@@ -53,7 +58,7 @@ def materialize(df: DataFrame) -> DataFrame:
     it, including non-deterministic ids, is fixed once written.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/reelhouse-stage-{uuid.uuid4().hex}"
+    path = stage_folder(spark)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
