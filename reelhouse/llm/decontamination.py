@@ -115,7 +115,9 @@ def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
         reduce(DataFrame.unionByName, hits).distinct()
         .groupBy("doc").agg(F.collect_list(F.struct("n_words", "width", "start")).alias("windows"))
     )
-    placed = tokens.join(windows, "doc").select("doc", "w", F.explode("windows").alias("window")).select(
+    # Only the few documents with windows are split into words again.
+    placed = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).join(windows, "doc").select(
+        "doc", once(letter_words(F.col("text"))).alias("w"), F.explode("windows").alias("window")).select(
         "doc", "window.*", F.expr("slice(w, window.start + 1, window.n_words)").alias("w"))
     cut = reduce(lambda other, k: F.when(F.col("width") == k, shingle_hashes(F.col("w"), k)).otherwise(other),
                  widths, F.array().cast("array<bigint>"))

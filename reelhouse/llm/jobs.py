@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.llm import decontamination, licenses, mixing, quality, simhash, tokens
+from reelhouse.llm import decontamination, licenses, mixing, ppm, quality, repeats, simhash, tokens
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -49,3 +49,13 @@ def find_near_duplicates(spark: SparkSession, source_root: str) -> DataFrame:
 def write_token_files(spark: SparkSession, source_root: str) -> DataFrame:
     """Encode all documents to token files and report each document's place in them."""
     return tokens.token_report(_table(spark, source_root, "documents"), tokenizer_file())
+
+
+def remove_repeated_passages(spark: SparkSession, source_root: str) -> DataFrame:
+    """Words that are left of every document without passages that stand earlier."""
+    return repeats.deduplicated(_table(spark, source_root, "documents"))
+
+
+def score_documents(spark: SparkSession, source_root: str) -> DataFrame:
+    """Probability of every document under a byte-context model learned from six sevenths of them."""
+    return ppm.scored(_table(spark, source_root, "documents"))
