@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.llm import decontamination, licenses, mixing, ppm, quality, repeats, simhash, tokens
+from reelhouse.llm import decontamination, licenses, mixing, ppm, quality, repeats, simhash, suffixes, tokens
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -59,3 +59,8 @@ def remove_repeated_passages(spark: SparkSession, source_root: str) -> DataFrame
 def score_documents(spark: SparkSession, source_root: str) -> DataFrame:
     """Probability of every document under a byte-context model learned from six sevenths of them."""
     return ppm.scored(_table(spark, source_root, "documents"))
+
+
+def remove_repeated_bytes(spark: SparkSession, source_root: str) -> DataFrame:
+    """Bytes that are left of every document without long strings that stand more than once."""
+    return suffixes.without_repeats(_table(spark, source_root, "documents"))
