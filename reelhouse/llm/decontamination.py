@@ -64,7 +64,7 @@ def _blocks(prints: DataFrame, changed: bool) -> DataFrame:
 
 def _item_shingles(items: DataFrame, item_id: str, text: str) -> DataFrame:
     """A row per shingle of each item: ``item, n_words, width, shingle, offset``."""
-    tokens = items.select(F.col(item_id).alias("item"), once(letter_words(F.col(text))).alias("w"))
+    tokens = items.select(F.col(item_id).alias("item"), once(letter_words(F.lower(text))).alias("w"))
     lengths = range(1, SHINGLE + 1)
     width = F.least(F.size("w"), F.lit(SHINGLE))
     hashes = reduce(lambda other, k: F.when(width == k, shingle_hashes(F.col("w"), k)).otherwise(other),
@@ -98,7 +98,7 @@ def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
     anchors = materialize(_anchors(shingles))
     # At most SHINGLE values: the lengths of shingles that the items need.
     widths = sorted(r["width"] for r in anchors.select("width").distinct().collect())
-    tokens = docs.select(F.col(doc_id).alias("doc"), once(letter_words(F.col(text))).alias("w"))
+    tokens = docs.select(F.col(doc_id).alias("doc"), once(letter_words(F.lower(text))).alias("w"))
     hits = [
         tokens.select("doc", F.size("w").alias("length"),
                       F.posexplode(shingle_hashes(F.col("w"), k)).alias("at", "shingle"))
@@ -117,7 +117,7 @@ def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
     )
     # Only the few documents with windows are split into words again.
     placed = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).join(windows, "doc").select(
-        "doc", once(letter_words(F.col("text"))).alias("w"), F.explode("windows").alias("window")).select(
+        "doc", once(letter_words(F.lower("text"))).alias("w"), F.explode("windows").alias("window")).select(
         "doc", "window.*", F.expr("slice(w, window.start + 1, window.n_words)").alias("w"))
     cut = reduce(lambda other, k: F.when(F.col("width") == k, shingle_hashes(F.col("w"), k)).otherwise(other),
                  widths, F.array().cast("array<bigint>"))
