@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 MISSING_MARKER = "\\N"
 
 # An integer is an optional sign followed by ASCII digits (after trimming spaces).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal is an optional sign, ASCII digits, and optionally a dot and more digits.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators import graph, sketches
+from reelhouse.operators import graph, frequent
 from reelhouse.operators.keys import surrogate_keys
 from reelhouse.operators.layout import cluster_rows as _cluster_rows
 from reelhouse.operators.modeling import broadcast_if_small, explode_list
@@ -341,7 +341,9 @@ def rating_summary_by_profession(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_summary_by_type_year(spark: SparkSession, root: str) -> DataFrame:
     """Titles, votes and weighted rating per title type and start year."""
-    return analytics.rating_summary_by_type_year(gold_tables(spark, root)["fact_final"])
+    s = silver_tables(spark, root)
+    return analytics.rating_summary_by_type_year(
+        gold.rated_title_versions(s["title_basics"], s["title_ratings"]))
 
 
 def rated_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -463,9 +465,9 @@ def approx_runtime_quantiles_by_type(spark: SparkSession, root: str) -> DataFram
 
 
 def approx_heavy_credit_people(spark: SparkSession, root: str) -> DataFrame:
-    """People holding at least 1% of all credit rows (sketch candidates, exact counts)."""
+    """People holding at least 1% of all credit rows (exact counts)."""
     credits = silver_tables(spark, root)["title_principals"]
-    heavy = sketches.heavy_hitters(credits, "nconst", share=0.01, error=0.001)
+    heavy = frequent.heavy_hitters(credits, "nconst", share=0.01)
     return heavy.select(F.col("item").alias("nconst"), F.col("count").alias("credits_estimate"))
 
 

@@ -1,67 +1,15 @@
-"""Frequent items with bounded memory (Misra-Gries summaries).
-
-Each partition keeps at most ``k`` counters while its rows stream through in
-Arrow batches.  A summary undercounts any item by at most ``n_p / (k + 1)``
-for a partition of ``n_p`` rows, and summaries add up: the summed estimate of
-an item is below its true count by at most ``N / (k + 1)``.  Only ``k`` rows
-per partition are shuffled, whatever the number of distinct items.
-"""
+"""Values that hold a large share of a table's rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summaries(col: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for pdf in batches:
-            batch = pdf[col].dropna().value_counts()
-            counters = _reduce(counters.add(batch, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"item": counters.index.astype(str), "estimate": counters.values})
-
-    return summarize
-
-
-def frequent_items(df: DataFrame, col: str, k: int) -> DataFrame:
-    """Summed Misra-Gries estimates ``item, estimate`` of the string column ``col``.
-
-    Every item whose true count exceeds ``N / (k + 1)`` is present, and each
-    estimate is at most ``N / (k + 1)`` below the true count.
-    """
-    partial = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        _summaries(col, k), "item string, estimate long"
-    )
-    return partial.groupBy("item").agg(F.sum("estimate").alias("estimate"))
-
-
-def heavy_hitters(df: DataFrame, col: str, share: float, error: float) -> DataFrame:
-    """Items holding at least ``share`` of all rows, with exact counts: ``item, count``.
+def heavy_hitters(df: DataFrame, col: str, share: float) -> DataFrame:
+    """Values of ``col`` on at least ``share`` of all rows, with exact counts: ``item, count``.
 
-    Candidates come from the sketch with an error of at most ``error * N``
-    (``error`` < ``share``), which bounds them to fewer than
-    ``1 / (share - error)`` items; a second pass counts exactly those.
+    Rows are counted before the shuffle, so a very frequent value costs one row per task.
     """
-    total = df.count()
-    k = max(1, int(1 / error))
-    candidates = frequent_items(df, col, k).where(
-        F.col("estimate") >= F.lit((share - error) * total)
-    ).select(F.col("item").alias("_item"))
-    exact = (
-        df.join(F.broadcast(candidates), F.col(col) == F.col("_item"), "left_semi")
-        .groupBy(F.col(col).alias("item"))
-        .agg(F.count("*").alias("count"))
-    )
-    return exact.where(F.col("count") >= F.lit(share * total))
+    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("item")).count()
+    return counts.where(F.col("count") >= F.lit(share * df.count()))

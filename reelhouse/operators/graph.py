@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from reelhouse.session import materialize, stage_folder
 
-MAX_ITERATIONS = 200
-
 
 def memberships(df: DataFrame, member: str, group: str) -> DataFrame:
     """Distinct non-NULL ``(member, group)`` pairs as columns ``m, g``."""
@@ -48,7 +46,8 @@ def connected_components(df: DataFrame, member: str, group: str) -> DataFrame:
             edges.groupBy(F.col("u").alias("m")).agg(F.min("v").alias("nb")), "m", "left"
         ).select("m", F.least(F.col("m"), F.coalesce("nb", "m")).alias("label"))
     )
-    for _ in range(MAX_ITERATIONS):
+    # Labels only get smaller, so the loop ends.
+    while True:
         nb = (
             edges.join(labels.select(F.col("m").alias("v"), F.col("label").alias("lv")), "v")
             .groupBy(F.col("u").alias("m"))
@@ -70,8 +69,6 @@ def connected_components(df: DataFrame, member: str, group: str) -> DataFrame:
         labels = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select(
         F.col("m").alias(member), F.col("label").alias("component"), "size"

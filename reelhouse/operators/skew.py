@@ -21,8 +21,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_SALTS = 4096
-
 
 def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -44,8 +42,7 @@ def hot_keys(
     hot = counts.where(F.col("count") > 2 * rows_per_task)
     return hot.select(
         "_hot_key",
-        F.least(F.ceil(F.col("count") / F.lit(rows_per_task)), F.lit(MAX_SALTS))
-        .cast("int").alias("_salts"),
+        F.ceil(F.col("count") / F.lit(rows_per_task)).cast("int").alias("_salts"),
     )
 
 

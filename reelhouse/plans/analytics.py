@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.parsing import strict_int
 from reelhouse.operators.modeling import broadcast_if_small
+from reelhouse.functions.parsing import strict_int
 from reelhouse.operators.overlap import pairs_sharing
 
 
@@ -49,7 +49,7 @@ def rating_summary(fact: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     )
     return out.select(
         *g, "titles", "votes",
-        F.when(F.col("wd") > 0, F.col("wn") / F.col("wd")).alias("weighted_rating"),
+        F.when(F.col("wd") != 0, F.col("wn") / F.col("wd")).alias("weighted_rating"),
     )
 
 
@@ -199,7 +199,7 @@ def fact_final_fanout(
 
 def decade(year: Column) -> Column:
     """The year rounded down to a multiple of ten (1999 gives 1990)."""
-    return (F.floor(year / 10) * 10).cast("int")
+    return (F.floor(year / 10) * 10).try_cast("int")
 
 
 def genre_decade_trend(rated: DataFrame) -> DataFrame:
@@ -217,7 +217,7 @@ def genre_decade_trend(rated: DataFrame) -> DataFrame:
     )
     return out.select(
         "genre", "decade", "titles", "rated", "votes",
-        F.when(F.col("wd") > 0, F.col("wn") / F.col("wd")).alias("weighted_rating"),
+        F.when(F.col("wd") != 0, F.col("wn") / F.col("wd")).alias("weighted_rating"),
     )
 
 

@@ -100,6 +100,18 @@ def fact_title_related(titles: DataFrame, genres: DataFrame, ratings: DataFrame)
     return keyed.select("tconst", "genre_id", "averageRating", "numVotes")
 
 
+def rated_title_versions(titles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The wide fact's titles without its genres and people: each version with each rating.
+
+    Enough for summaries that count a title once, as people only repeat its rows.
+    """
+    in_fact = titles.where(F.size("genres") > 0).select("tconst").distinct()
+    return (
+        titles.select("tconst", "titleType", "startYear").join(in_fact, "tconst")
+        .join(ratings.select("tconst", "averageRating", "numVotes"), "tconst", "left")
+    )
+
+
 def fact_final(people_fact: DataFrame, title_fact: DataFrame, titles_dim: DataFrame) -> DataFrame:
     """The wide fact: title bridge x matching people bridge rows x title rows.
 

@@ -39,7 +39,7 @@ def title_rules() -> list[tuple[str, Column]]:
     """Validation rules of typed title rows, in reporting order."""
     c = F.col
     return [
-        ("tconst_format", c("tconst").rlike(r"^tt[0-9]{7,}$")),
+        ("tconst_format", c("tconst").rlike(r"^tt[0-9]{7,}\z")),
         ("adult_flag", c("isAdult").isin(0, 1)),
         ("title_present", c("primaryTitle").isNotNull()),
         (
@@ -84,8 +84,8 @@ def derive_title_columns(titles: DataFrame) -> DataFrame:
         decade(F.col("startYear")).alias("decade"),
         strict_int(F.col("runtimeMinutes")).alias("runtime"),
         F.coalesce(F.col("titleType").isin("tvSeries", "tvMiniSeries"), F.lit(False)).alias("is_series"),
-        F.coalesce(F.size(F.array_distinct(genres)), F.lit(0)).cast("int").alias("genre_count"),
-        (F.col("endYear") - F.col("startYear")).cast("int").alias("years_running"),
+        F.when(genres.isNull(), 0).otherwise(F.size(F.array_distinct(genres))).cast("int").alias("genre_count"),
+        F.try_subtract("endYear", "startYear").cast("int").alias("years_running"),
     )
 
 

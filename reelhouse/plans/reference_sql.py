@@ -258,7 +258,7 @@ def _summary(source: str, groups: str) -> str:
 SELECT {groups}, CAST(count(DISTINCT tconst) AS BIGINT) AS titles,
        CAST(sum(numVotes) AS BIGINT) AS votes,
        CASE WHEN sum(CASE WHEN averageRating IS NOT NULL AND numVotes IS NOT NULL
-                          THEN CAST(numVotes AS DOUBLE) END) > 0
+                          THEN CAST(numVotes AS DOUBLE) END) <> 0
             THEN sum(CASE WHEN averageRating IS NOT NULL AND numVotes IS NOT NULL
                           THEN CAST(averageRating AS DOUBLE) * numVotes END)
                  / sum(CASE WHEN averageRating IS NOT NULL AND numVotes IS NOT NULL
@@ -339,7 +339,7 @@ tg AS (
 SELECT genre, decade, CAST(count(*) AS BIGINT) AS titles,
        CAST(count(numVotes) AS BIGINT) AS rated, CAST(sum(numVotes) AS BIGINT) AS votes,
        CASE WHEN sum(CASE WHEN averageRating IS NOT NULL AND numVotes IS NOT NULL
-                          THEN CAST(numVotes AS DOUBLE) END) > 0
+                          THEN CAST(numVotes AS DOUBLE) END) <> 0
             THEN sum(CASE WHEN averageRating IS NOT NULL AND numVotes IS NOT NULL
                           THEN CAST(averageRating AS DOUBLE) * numVotes END)
                / sum(CASE WHEN averageRating IS NOT NULL AND numVotes IS NOT NULL

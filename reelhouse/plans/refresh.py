@@ -64,9 +64,11 @@ def refresh_layers(
         raise RuntimeError(f"layer {LAYERS[i - 1]} is incomplete; restart from it")
     if i == 0 and sources is None:
         raise ValueError("the bronze layer needs the delivered sources")
+    # Whatever follows the start is stale from the first write on, also beyond ``end``.
+    for layer in LAYERS[i:]:
+        _mark(spark, lake, layer, False)
     report = []
     for layer in LAYERS[i: j + 1]:
-        _mark(spark, lake, layer, False)
         if layer == "bronze":
             written = bronze.bronze_load(spark, sources, lake)
         elif layer == "silver":

@@ -11,7 +11,7 @@ from reelhouse.operators.cleaning import deduplicate, deduplicate_max, split_inv
 from reelhouse.operators.graph import connected_components, shortest_distances
 from reelhouse.operators.keys import surrogate_keys
 from reelhouse.operators.modeling import explode_list, explode_product, lookup_key
-from reelhouse.operators.sketches import frequent_items, heavy_hitters
+from reelhouse.operators.frequent import heavy_hitters
 from reelhouse.operators.skew import hot_keys, skew_safe_left_join
 from reelhouse.plans.bronze import bronze_table
 from reelhouse.plans.silver import silver_table
@@ -80,20 +80,12 @@ def test_split_invalid_partitions_the_input(spark):
     assert [r.reasons for r in rejected.orderBy("x").collect()] == [["small"], ["small"]]
 
 
-def test_frequent_items_error_bound_and_heavy_hitters(spark):
+def test_heavy_hitters_are_exact(spark):
     rnd = random.Random(11)
     items = ["hot"] * 600 + ["warm"] * 150 + [f"c{rnd.randint(0, 3000)}" for _ in range(9250)]
     df = spark.createDataFrame([(i,) for i in items], "nconst string").repartition(7)
-    exact = Counter(items)
-    k = 99
-    est = {r.item: r.estimate for r in frequent_items(df, "nconst", k).collect()}
-    bound = len(items) / (k + 1)
-    for item, n in exact.items():
-        if n > bound:
-            assert item in est
-        assert n - bound <= est.get(item, 0) <= n
-    heavy = {r.item: r["count"] for r in heavy_hitters(df, "nconst", 0.01, 0.001).collect()}
-    assert heavy == {i: n for i, n in exact.items() if n >= 0.01 * len(items)}
+    heavy = {r.item: r["count"] for r in heavy_hitters(df, "nconst", 0.01).collect()}
+    assert heavy == {i: n for i, n in Counter(items).items() if n >= 0.01 * len(items)}
 
 
 def _brute_components(pairs):

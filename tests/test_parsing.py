@@ -71,3 +71,9 @@ def test_conform_schema_rejects_missing_column(spark):
     df = spark.createDataFrame([("tt1",)], "tconst string")
     with pytest.raises(ValueError, match="missing"):
         conform_schema(df, SERVING_SPECS["dim_titles"].schema)
+
+
+def test_a_line_break_is_no_part_of_a_number_or_id(spark):
+    df = spark.createDataFrame([("12\r",), ("12\n",), ("12",)], "x string")
+    got = df.select(strict_int(F.col("x")).alias("i"), strict_float(F.col("x")).alias("d")).collect()
+    assert [(r.i, r.d) for r in got] == [(None, None), (None, None), (12, 12.0)]
