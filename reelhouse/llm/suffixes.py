@@ -5,21 +5,24 @@ the content alone: the smallest hash of ANCHOR bytes in each window of LENGTH.
 Equal windows have equal anchors, and an anchor that stands once rules out all
 of its windows.  The text around repeated anchors is dealt into shards by
 anchor.  Each shard sorts its suffixes and takes the common prefixes of
-neighbours; windows of a group that fills several shards are merged by binary
-search in the shards' sorted windows.  Texts that are equal around an anchor
-travel and are sorted once.
+neighbours.  Texts that are equal around an anchor travel and are sorted once.
+
+An anchor that stands too often for one shard, as in a notice that a third of
+the documents hold, is never gathered: the 64-bit hashes of its windows are
+dealt to buckets by value, each window once or twice per chunk.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelhouse.llm.chunks import PACKED, in_chunks, packed, per_bucket, per_chunk, rolling, table
+from reelhouse.llm.chunks import CHUNKS_PER_BUCKET, PACKED, in_chunks, packed, per_bucket, per_chunk, rolling, table
 
 LENGTH = 400
 ANCHOR = 128
@@ -27,8 +30,9 @@ SHARD_BYTES = 2 << 20
 # Windows whose anchors are searched at once; places within must fit in 24 bits.
 AT_ONCE = 1 << 21
 
-CONTEXTS = "anchor bigint, chunk int, places binary, context binary"
-ANSWERS = "bucket int, places binary, runs binary"
+# Rows hold the text around an anchor, or the hashes of windows that belong to a bucket.
+CONTEXTS = "anchor bigint, bucket int, chunk int, places binary, context binary, windows binary"
+ANSWERS = "bucket int, places binary, runs binary, windows binary"
 RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 
 
@@ -43,7 +47,7 @@ def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     key = np.zeros(size, np.uint64)
     for i in range(8):
         key = key << np.uint64(8) | padded[i : i + size]
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     # Suffixes cut short by the end have the smallest rank after it.
     rank = np.full(size + 1, -1)
     places, known, step = np.arange(size), key[order], 8
@@ -51,7 +55,7 @@ def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         known, step = text[np.argsort(text, kind="stable")], 1
         order = np.argsort(text, kind="stable")
     while True:
-        first = np.r_[True, known[1:] != known[:-1]] if known.ndim == 1 else np.r_[True, (known[1:] != known[:-1]).any(1)]
+        first = np.r_[True, known[1:] != known[:-1]]
         start = places[np.flatnonzero(first)][np.cumsum(first) - 1]
         rank[order[places]] = start
         alone = first & np.r_[first[1:], True]
@@ -59,8 +63,9 @@ def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(places):
             return order, rank[:-1]
         suffix = order[places]
-        pair = np.stack([rank[suffix], rank[np.minimum(suffix + step, size)]], 1)
-        sort = np.lexsort((pair[:, 1], pair[:, 0]))
+        # Both ranks in one number, which sorts faster than two.
+        pair = rank[suffix] * (size + 1) + rank[np.minimum(suffix + step, size)] + 1
+        sort = np.argsort(pair)
         order[places], known = suffix[sort], pair[sort]
         step *= 2
 
@@ -94,35 +99,17 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 def repeated_windows(contexts: list[bytes]) -> list[np.ndarray]:
     """For each context, which of its windows of LENGTH bytes also stand elsewhere in the list."""
-    shards, size = [[]], 0
-    for c in contexts:
-        if size > SHARD_BYTES:
-            shards.append([])
-            size = 0
-        shards[-1].append(c)
-        size += len(c)
-    found, windows = [], []
-    for shard in shards:
-        text = np.frombuffer(b"".join(shard), np.uint8)
-        ends = np.cumsum([len(c) for c in shard])
-        own = np.ones(len(text), bool)
-        for end in ends:
-            own[end - LENGTH + 1 : end] = False
-        order, _ = suffix_array(text)
-        group = np.cumsum(common_prefixes(text, order) < LENGTH)
-        again = np.zeros(len(text), bool)
-        again[order] = (np.bincount(group, own[order]) > 1)[group]
-        found.append((again & own, own, ends))
-        windows.append(rolling(text, LENGTH) if len(shards) > 1 else None)
-    if len(shards) > 1:
-        sorted_ = [np.sort(w[own[: len(w)]]) for w, (_, own, _) in zip(windows, found)]
-        for i, (w, (again, own, _)) in enumerate(zip(windows, found)):
-            for j, other in enumerate(sorted_):
-                if i != j:
-                    at = np.minimum(np.searchsorted(other, w), len(other) - 1)
-                    again[: len(w)] |= (other[at] == w) & own[: len(w)]
-    return [again[end - len(c) : end - LENGTH + 1]
-            for shard, (again, _, ends) in zip(shards, found) for c, end in zip(shard, ends.tolist())]
+    text = np.frombuffer(b"".join(contexts), np.uint8)
+    ends = np.cumsum([len(c) for c in contexts]).tolist()
+    own = np.ones(len(text), bool)
+    for end in ends:
+        own[end - LENGTH + 1 : end] = False
+    order, _ = suffix_array(text)
+    group = np.cumsum(common_prefixes(text, order) < LENGTH)
+    again = np.zeros(len(text), bool)
+    again[order] = (np.bincount(group, own[order]) > 1)[group]
+    again &= own
+    return [again[end - len(c) : end - LENGTH + 1] for c, end in zip(contexts, ends)]
 
 
 class Bytes:
@@ -163,47 +150,80 @@ class Bytes:
             own = inside[starts]
             yield hashes[anchor[starts[own]]], starts[own] + low, lasts[own] + low
 
+    def windows(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Hashes of the windows at all starts, also those that reach over an end, and the first start of each part."""
+        data = np.frombuffer(b"".join(self.texts), np.uint8)
+        for low in range(0, len(data) - LENGTH + 1, AT_ONCE):
+            yield low, rolling(data[low : low + AT_ONCE + LENGTH - 1].astype(np.uint64) + np.uint64(1), LENGTH)
+
+    def starts_of(self, wanted: np.ndarray) -> np.ndarray:
+        """Starts of the windows whose hashes are in the sorted array ``wanted``."""
+        found = [np.empty(0, np.int64)]
+        if len(wanted):
+            # Most windows are ruled out by the first bits of their hash.
+            maybe = np.zeros(1 << 22, bool)
+            maybe[wanted >> np.uint64(42)] = True
+            for low, hashes in self.windows():
+                at = np.flatnonzero(maybe[hashes >> np.uint64(42)])
+                at = at[wanted[np.minimum(np.searchsorted(wanted, hashes[at]), len(wanted) - 1)] == hashes[at]] + low
+                found.append(at[self.ends[np.searchsorted(self.ends, at, "right")] - at >= LENGTH])
+        return np.concatenate(found)
+
 
 def _all_runs(texts: Bytes) -> tuple[np.ndarray, ...]:
     parts = list(texts.runs()) or [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
     return tuple(map(np.concatenate, zip(*parts)))
 
 
-def _answer_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keys(packed_keys: list[bytes]) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(k, np.uint64) for k in packed_keys)])
+
+
+def _answer_contexts(groups: list[dict[bytes, list]]) -> pa.Table:
     """Windows that stand more than once among the contexts of an anchor, sent back to their chunks."""
-    anchor, pending, size = None, [], 0
-    group: dict[bytes, list] = {}
-
-    def flush(groups: list[dict]) -> pa.RecordBatch:
-        rows, single = [], []
-        for g in groups:
-            open_ = any(sum(len(p) for _, p in where) == 8 for where in g.values())
-            single += [c for c in g if open_ and len(g) > 1]
-        again = dict(zip(single, repeated_windows(single))) if single else {}
-        for g in groups:
-            for context, where in g.items():
-                if sum(len(p) for _, p in where) > 8:
-                    runs = np.array([0, len(context) - LENGTH + 1])
-                elif context in again:
-                    runs = np.flatnonzero(np.diff(np.r_[False, again[context], False].astype(np.int8)))
-                else:
-                    continue
-                rows += [(chunk, places, runs.tobytes()) for chunk, places in where if len(runs)]
-        return table(rows, ANSWERS)
-
-    for batch in batches:
-        for a, chunk, places, context in zip(*(batch[c].to_pylist() for c in ("anchor", "chunk", "places", "context"))):
-            if a != anchor and group:
-                pending.append(group)
-                group = {}
-                if size > SHARD_BYTES:
-                    yield from flush(pending).to_batches()
-                    pending, size = [], 0
-            anchor = a
-            size += len(context) if context not in group else 0
+    rows, single = [], []
+    for g in groups:
+        open_ = any(sum(len(p) for _, p in where) == 8 for where in g.values())
+        single += [c for c in g if open_ and len(g) > 1]
+    again = dict(zip(single, repeated_windows(single))) if single else {}
+    for g in groups:
+        for context, where in g.items():
+            if sum(len(p) for _, p in where) > 8:
+                runs = np.array([0, len(context) - LENGTH + 1])
+            elif context in again:
+                runs = np.flatnonzero(np.diff(np.r_[False, again[context], False].astype(np.int8)))
+            else:
+                continue
+            rows += [(chunk, places, runs.tobytes(), None) for chunk, places in where if len(runs)]
+    return table(rows, ANSWERS)
+
+
+def _answer_windows(sent: list[tuple[int, bytes]]) -> pa.Table:
+    """Windows of a bucket that stand more than once, sent back to each chunk that has them."""
+    distinct, counts = np.unique(_keys([k for _, k in sent]), return_counts=True)
+    often = distinct[counts > 1]
+    found = [(chunk, np.intersect1d(np.frombuffer(k, np.uint64), often)) for chunk, k in sent]
+    return table([(chunk, None, None, k.tobytes()) for chunk, k in found if len(k)], ANSWERS)
+
+
+def _answer_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answers to rows of CONTEXTS that are sorted by bucket and anchor; small anchors share a shard."""
+    rows = (row for batch in batches for row in zip(*(batch[name.split()[0]].to_pylist() for name in CONTEXTS.split(", "))))
+    pending, size = [], 0
+    for (_, bucket), same in groupby(rows, lambda row: row[:2]):
+        if bucket is not None:
+            yield from _answer_windows([(chunk, windows) for _, _, chunk, _, _, windows in same]).to_batches()
+            continue
+        group: dict[bytes, list] = {}
+        for _, _, chunk, places, context, _ in same:
             group.setdefault(context, []).append((chunk, places))
-    if group:
-        yield from flush([*pending, group]).to_batches()
+        more = sum(map(len, group))
+        if pending and size + more > SHARD_BYTES:
+            yield from _answer_contexts(pending).to_batches()
+            pending, size = [], 0
+        pending.append(group)
+        size += more
+    yield from _answer_contexts(pending).to_batches()
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -213,6 +233,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     anywhere else, in the same document or another.  NULL is an empty text.
     """
     dealt, buckets = in_chunks(docs, doc_id, text)
+    # Contexts of an anchor that stands this often still fit in a shard.
+    most = SHARD_BYTES // (2 * LENGTH - ANCHOR)
 
     def send_anchors(part: pa.Table) -> pa.Table:
         keys, counts = np.unique(_all_runs(Bytes(part))[0], return_counts=True)
@@ -223,32 +245,49 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         keys = [np.frombuffer(k, np.uint64) for k in rows["keys"].to_pylist()]
         counts = [np.frombuffer(d, np.int64) for d in rows["data"].to_pylist()]
         distinct, group = np.unique(np.concatenate(keys), return_inverse=True)
-        often = distinct[np.bincount(group, np.concatenate(counts)) > 1]
-        return table([(chunk, 0, 0, np.intersect1d(k, often, True).tobytes(), b"")
-                      for chunk, k in zip(rows["chunk"].to_pylist(), keys)])
+        total = np.bincount(group, np.concatenate(counts))
+        kinds = distinct[(total > 1) & (total <= most)], distinct[total > most]
+        return table([(chunk, 0, kind, np.intersect1d(k, often, True).tobytes(), b"")
+                      for chunk, k in zip(rows["chunk"].to_pylist(), keys) for kind, often in enumerate(kinds)])
 
     def send_contexts(part: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(part):
             return table([], CONTEXTS)
         texts = Bytes(part)
         anchors, firsts, lasts = _all_runs(texts)
-        chosen = np.isin(anchors, np.concatenate(
-            [np.empty(0, np.uint64)] + [np.frombuffer(k, np.uint64) for k in answers["keys"].to_pylist()]))
+        kinds = np.array(answers["kind"].to_pylist())
+        chosen, crowded = (np.isin(anchors, _keys(answers.filter(pa.array(kinds == k))["keys"].to_pylist())) for k in (0, 1))
         data, found = b"".join(texts.texts), {}
         for a, first, last in zip(*(x[chosen].tolist() for x in (anchors.view(np.int64), firsts, lasts))):
             found.setdefault((a, data[first : last + LENGTH]), []).append(first)
         chunk = part["chunk"][0].as_py()
-        return table([(a, chunk, np.array(places).tobytes(), context) for (a, context), places in found.items()], CONTEXTS)
+        rows = [(a, None, chunk, np.array(places).tobytes(), context, None) for (a, context), places in found.items()]
+        if crowded.any():
+            near = np.zeros(len(data) + 1, np.int8)
+            near[firsts[crowded]] += 1
+            near[lasts[crowded] + 1] -= 1
+            near = near.cumsum(dtype=np.int8) > 0
+            keys, counts = np.unique(np.concatenate(
+                [hashes[near[low : low + len(hashes)]] for low, hashes in texts.windows()]), return_counts=True)
+            # Twice is enough to tell that a window stands again in this chunk.
+            keys = np.repeat(keys, np.minimum(counts, 2))
+            bucket = (keys >> np.uint64(32)) * np.uint64(buckets * CHUNKS_PER_BUCKET) >> np.uint64(32)
+            rows += [(None, b, chunk, None, None, k) for b, _, _, k, _ in packed(chunk, 0, bucket, keys)]
+        return table(rows, CONTEXTS)
 
     def finish(part: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(part):
             return table([], RESULT)
         texts = Bytes(part)
         cover = np.zeros((int(texts.ends[-1]) if len(texts.ends) else 0) + 1, np.int32)
-        for places, runs in zip(answers["places"].to_pylist(), answers["runs"].to_pylist()):
+        around = answers.filter(answers["windows"].is_null())
+        for places, runs in zip(around["places"].to_pylist(), around["runs"].to_pylist()):
             places, runs = np.frombuffer(places, np.int64), np.frombuffer(runs, np.int64).reshape(-1, 2)
             np.add.at(cover, np.add.outer(places, runs[:, 0]), 1)
             np.add.at(cover, np.add.outer(places, runs[:, 1] + LENGTH - 1), -1)
+        starts = texts.starts_of(np.sort(_keys(answers["windows"].drop_null().to_pylist())))
+        np.add.at(cover, starts, 1)
+        np.add.at(cover, starts + LENGTH, -1)
         removed = cover.cumsum()[:-1] > 0
         rows = []
         for i, own, end in zip(texts.ids, texts.texts, texts.ends.tolist()):
@@ -260,5 +299,5 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     anchors = per_bucket(dealt.groupBy("chunk").applyInArrow(send_anchors, PACKED), repeated)
     contexts = per_chunk(dealt, anchors, send_contexts, CONTEXTS)
-    answers = contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_answer_groups, ANSWERS)
+    answers = contexts.repartition("anchor", "bucket").sortWithinPartitions("bucket", "anchor").mapInArrow(_answer_groups, ANSWERS)
     return per_chunk(dealt, answers, finish, RESULT)

@@ -225,6 +225,21 @@ def test_repeated_bytes(docs, monkeypatch, shard):
             len(text), gone.sum(), spans, hashlib.sha256(kept).hexdigest())
 
 
+def test_texts_around_a_common_notice_are_not_gathered(spark, monkeypatch):
+    # Invented letters around a notice that every document holds; two documents also share what follows it.
+    rnd = random.Random(8)
+    letters = lambda n: "".join(rnd.choices("abcdefgh ", k=n))
+    notice, tail = letters(390), letters(300)
+    texts = [letters(500) + notice + (tail if i in (3, 41) else letters(300)) for i in range(60)]
+    sent, per_chunk = [], suffixes.per_chunk
+    monkeypatch.setattr(suffixes, "SHARD_BYTES", 10_000)
+    monkeypatch.setattr(suffixes, "per_chunk", lambda *args: sent.append(per_chunk(*args)) or sent[-1])
+    got = _by_id(suffixes.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    assert {i: r.n_removed for i, r in got.items() if r.n_removed} == {3: 690, 41: 690}
+    gathered = sent[0].groupBy("anchor").agg(F.sum(F.length("context")).alias("size")).agg(F.max("size")).first()[0]
+    assert (gathered or 0) <= 10_000
+
+
 @pytest.mark.parametrize("text", [b"banana", b"a", b"a" * 40, b"mississippi\0\0", b"abcab" * 30])
 def test_suffix_array_and_common_prefixes(text):
     data = np.frombuffer(text, np.uint8)
