@@ -10,8 +10,9 @@ the shingles, weighted by how often each stands in the window and in the item.
 
 Words are lower-cased runs of letters and digits, so case and punctuation do
 not hide a passage.  Empty and NULL texts and items match nothing.  Items with
-fewer than ``SHINGLE`` words are one shingle of all their words.  Repeated
-documents are reported once per id, repeated items once per item id.
+fewer than ``SHINGLE`` words are one shingle of all their words.  Each distinct
+row of id and text is judged by itself, also without an id.  Repeated documents
+are reported once per id, repeated items once per item id.
 """
 
 from __future__ import annotations
@@ -32,6 +33,11 @@ BLOCKS = 10
 RADIUS = 2 * BLOCKS - 1
 
 
+def _row_key(row_id: str, text: str) -> Column:
+    """``id, text_hash``: what tells a row from others with its id or without one; never NULL itself."""
+    return F.struct(F.col(row_id).alias("id"), F.xxhash64(text).alias("text_hash"))
+
+
 def _least_common(size: Column) -> Column:
     """Shingles that two windows of ``size`` shingles share at SIMILARITY or more."""
     return F.ceil(size * (2 * SIMILARITY / (1 + SIMILARITY)) - 1e-9)
@@ -64,7 +70,8 @@ def _blocks(prints: DataFrame, changed: bool) -> DataFrame:
 
 def _item_shingles(items: DataFrame, item_id: str, text: str) -> DataFrame:
     """A row per shingle of each item: ``item, n_words, width, shingle, offset``."""
-    tokens = items.select(F.col(item_id).alias("item"), once(letter_words(F.lower(text))).alias("w"))
+    rows = items.select(_row_key(item_id, text).alias("item"), F.col(text).alias("text")).dropDuplicates(["item"])
+    tokens = rows.select("item", once(letter_words(F.lower("text"))).alias("w"))
     lengths = range(1, SHINGLE + 1)
     width = F.least(F.size("w"), F.lit(SHINGLE))
     hashes = reduce(lambda other, k: F.when(width == k, shingle_hashes(F.col("w"), k)).otherwise(other),
@@ -87,18 +94,14 @@ def _anchors(shingles: DataFrame) -> DataFrame:
     )
 
 
-def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                 item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """``doc_id, item_id, similarity, bits, start`` for every document and item that match.
-
-    The best window is reported: ``start`` is its first word, counted from 0,
-    and ``bits`` the distance of the fingerprints.
-    """
+def _matches(docs: DataFrame, items: DataFrame, doc_id: str, text: str, item_id: str, item_text: str) -> DataFrame:
+    """``doc, item, similarity, bits, start`` for every window that matches; ``doc`` and ``item`` are row keys."""
     shingles = materialize(_item_shingles(items, item_id, item_text))
     anchors = materialize(_anchors(shingles))
     # At most SHINGLE values: the lengths of shingles that the items need.
     widths = sorted(r["width"] for r in anchors.select("width").distinct().collect())
-    tokens = docs.select(F.col(doc_id).alias("doc"), once(letter_words(F.lower(text))).alias("w"))
+    keyed = docs.select(_row_key(doc_id, text).alias("doc"), F.col(text).alias("text"))
+    tokens = keyed.select("doc", once(letter_words(F.lower("text"))).alias("w"))
     hits = [
         tokens.select("doc", F.size("w").alias("length"),
                       F.posexplode(shingle_hashes(F.col("w"), k)).alias("at", "shingle"))
@@ -115,8 +118,8 @@ def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
         reduce(DataFrame.unionByName, hits).distinct()
         .groupBy("doc").agg(F.collect_list(F.struct("n_words", "width", "start")).alias("windows"))
     )
-    # Only the few documents with windows are split into words again.
-    placed = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).join(windows, "doc").select(
+    # Only the few documents with windows are split into words again, repeated rows once.
+    placed = keyed.join(windows, "doc").dropDuplicates(["doc"]).select(
         "doc", once(letter_words(F.lower("text"))).alias("w"), F.explode("windows").alias("window")).select(
         "doc", "window.*", F.expr("slice(w, window.start + 1, window.n_words)").alias("w"))
     cut = reduce(lambda other, k: F.when(F.col("width") == k, shingle_hashes(F.col("w"), k)).otherwise(other),
@@ -140,7 +143,19 @@ def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
         .groupBy("doc", "item", "start", "bits", "both")
         .agg((common / (F.col("both") - common)).alias("similarity"))
         .where(F.col("similarity") >= SIMILARITY)
-        .groupBy(F.col("doc").alias(doc_id), F.col("item").alias("item_id"))
+    )
+
+
+def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                 item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """``doc_id, item_id, similarity, bits, start`` for every document and item that match.
+
+    The best window is reported: ``start`` is its first word, counted from 0,
+    and ``bits`` the distance of the fingerprints.
+    """
+    return (
+        _matches(docs, items, doc_id, text, item_id, item_text)
+        .groupBy(F.col("doc.id").alias(doc_id), F.col("item.id").alias("item_id"))
         .agg(F.max(F.struct("similarity", -F.col("bits"), -F.col("start"))).alias("best"))
         .select(doc_id, "item_id", "best.similarity", (-F.col("best.col2")).alias("bits"),
                 (-F.col("best.col3")).alias("start"))
@@ -148,8 +163,14 @@ def contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text
 
 
 def clean_documents(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The input rows of documents that match no item, with their columns unchanged."""
-    found = materialize(contaminated(docs, items, doc_id).select(
-        F.struct(F.col(doc_id).alias("id")).alias("found")).distinct())
-    rows = docs.select(F.struct("*").alias("row"), F.struct(F.col(doc_id).alias("id")).alias("key"))
+    """The input rows of documents that match no item, with their columns unchanged.
+
+    Rows that share an id are one document; rows without an id are one each.
+    """
+    def document(key: Column) -> Column:
+        return F.struct(key["id"].alias("id"), F.when(key["id"].isNull(), key["text_hash"]).alias("text_hash"))
+
+    found = materialize(
+        _matches(docs, items, doc_id, "text", "item_id", "text").select(document(F.col("doc")).alias("found")).distinct())
+    rows = docs.select(F.struct("*").alias("row"), document(_row_key(doc_id, "text")).alias("key"))
     return rows.join(found, F.col("key") == F.col("found"), "left_anti").select("row.*")

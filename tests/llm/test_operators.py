@@ -139,6 +139,21 @@ def test_benchmark_passages_are_found_and_clean_documents_stay(spark, docs):
     assert decontamination.contaminated(nothing, docs.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
 
 
+def test_repeated_rows_and_missing_ids_do_not_hide_a_benchmark_passage(spark):
+    rnd = random.Random(4)
+    first, second, third = (" ".join("".join(rnd.choices("abcde", k=6)) for _ in range(30)) for _ in range(3))
+    held = spark.createDataFrame(
+        [(1, "start " + first)] * 2 + [(2, "start " + second), (None, "so " + first), (None, third + " end"),
+                                       (None, "clean"), (3, "clean"), (4, first), (4, "other text")],
+        "doc_id int, text string")
+    items = spark.createDataFrame([(7, first), (8, second), (8, second), (8, "x y z"), (None, third)], "item_id int, text string")
+    found = decontamination.contaminated(held, items).collect()
+    assert sorted(((r.doc_id, r.item_id) for r in found), key=str) == sorted(
+        [(1, 7), (2, 8), (None, 7), (None, None), (4, 7)], key=str)
+    assert {r.similarity for r in found} == {1.0}
+    assert sorted(map(str, (r.doc_id for r in decontamination.clean_documents(held, items).collect()))) == ["3", "None"]
+
+
 def test_mix_meets_its_targets(docs):
     size = {i: len(WORD.findall(t or "")) for i, t, *_ in ROWS}
     source = {i: s for i, _, _, s, _ in ROWS}
