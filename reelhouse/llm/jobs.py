@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelhouse.llm import decontamination, licenses, mixing, ppm, quality, repeats, simhash, suffixes, tokens
+from reelhouse.llm import (
+    decontamination, licenses, mixing, neighbours, ppm, quality, repeats, simhash, suffixes, tokens, url_lists,
+    vector_codes,
+)
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -64,3 +68,23 @@ def score_documents(spark: SparkSession, source_root: str) -> DataFrame:
 def remove_repeated_bytes(spark: SparkSession, source_root: str) -> DataFrame:
     """Bytes that are left of every document without long strings that stand more than once."""
     return suffixes.without_repeats(_table(spark, source_root, "documents"))
+
+
+def filter_urls(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every page capture with the block lists that its address was on when it was fetched."""
+    return url_lists.judged_captures(
+        _table(spark, source_root, "page_captures"), _table(spark, source_root, "url_list_changes"))
+
+
+def compress_vectors(spark: SparkSession, source_root: str) -> DataFrame:
+    """Sixteen-byte code of every vector, with the error that the codes make."""
+    return vector_codes.compressed(_table(spark, source_root, "embeddings"))
+
+
+QUERY_STEP = 50
+
+
+def find_neighbours(spark: SparkSession, source_root: str) -> DataFrame:
+    """The nearest vectors to every vector whose id is divisible by 50."""
+    vectors = _table(spark, source_root, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0))

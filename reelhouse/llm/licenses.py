@@ -32,32 +32,38 @@ PHRASES = (
     ("general public license", "gpl"),
 )
 
+# Label, words that only this license uses, notice.  Short notices share most of their words,
+# so a block must also have all words that name the license.
 NOTICES = (
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("mit", "Released under the MIT License"),
-    ("creative-commons", "Licensed under CC BY 4.0"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-            "software and associated documentation files"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are "
-            "permitted provided that the following conditions are met"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    ("apache", "apache", "Licensed under the Apache License, Version 2.0"),
+    ("gpl", "gnu general public", "This work is licensed under the GNU General Public License, version 3"),
+    ("mit", "mit", "Released under the MIT License"),
+    ("creative-commons", "cc by", "Licensed under CC BY 4.0"),
+    ("mit", "", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+                "software and associated documentation files"),
+    ("bsd", "", "Redistribution and use in source and binary forms, with or without modification, are "
+                "permitted provided that the following conditions are met"),
+    ("mpl", "mozilla", "This Source Code Form is subject to the terms of the Mozilla Public License"),
 )
 
 
+def _words(notice: str) -> list[str]:
+    return re.findall(r"[a-z0-9]+", notice.lower())
+
+
 def _set_of_words(notice: str) -> list[str]:
-    return sorted(set(re.findall(r"[a-z0-9]+", notice.lower())))
+    return sorted(set(_words(notice)))
 
 
-def word_counts(tokens: DataFrame, notices: tuple[tuple[str, str], ...]) -> dict[str, int]:
+def word_counts(tokens: DataFrame, notices: tuple[tuple[str, str, str], ...]) -> dict[str, int]:
     """How often the corpus uses each word of the notices: one entry per such word."""
-    used = sorted({w for _, notice in notices for w in _set_of_words(notice)})
+    used = sorted({w for *_, notice in notices for w in _set_of_words(notice)})
     counted = tokens.select(F.explode(F.filter("w", lambda x: x.isin(*used))).alias("word"))
     return dict.fromkeys(used, 0) | {
         r["word"]: r["count"] for r in counted.groupBy("word").count().collect()}
 
 
-def _containment(notice: list[str], rank: dict[str, int], span: int) -> Column:
+def _containment(notice: list[str], names: list[str], rank: dict[str, int], span: int) -> Column:
     """Largest share of the notice's words in a block of column ``w``, 0 below CONTAINMENT."""
     ordered = sorted(notice, key=lambda word: (rank[word], word))
     least = math.ceil(CONTAINMENT * len(ordered) - 1e-9)
@@ -72,6 +78,8 @@ def _containment(notice: list[str], rank: dict[str, int], span: int) -> Column:
         block = F.slice(F.col("w"), start.cast("int") + 1, 2 * span)
         fits = (F.size(block) >= least) & (
             F.size(F.array_intersect(_literals(second), block)) >= min(2, least))
+        if names:
+            fits &= F.size(F.array_intersect(_literals(names), block)) == len(names)
         return F.when(fits, F.size(F.array_intersect(_literals(ordered), block)) / F.lit(float(len(ordered))))
 
     shares = F.filter(F.transform(starts, share), lambda x: x >= CONTAINMENT - 1e-9)
@@ -89,7 +97,7 @@ def _phrase_at(phrase: str, i: Column) -> Column:
         F.coalesce(F.get("w", i + j) == word, F.lit(False)) for j, word in enumerate(phrase.split())])
 
 
-def scan(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES,
+def scan(docs: DataFrame, notices: tuple[tuple[str, str, str], ...] = NOTICES,
          phrases: tuple[tuple[str, str], ...] = PHRASES) -> DataFrame:
     """``row`` (the input row), its words' number, phrase places and license labels.
 
@@ -106,9 +114,9 @@ def scan(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES,
         phrases, F.lit(None).cast("struct<start:bigint,label:string>")))
     places = F.when(F.arrays_overlap("w", _literals(last_words)), F.filter(start, lambda x: x.isNotNull()))
     found = F.array(*[
-        F.struct(_containment(_set_of_words(notice), rank, len(notice.split())).alias("share"),
+        F.struct(_containment(_set_of_words(notice), _set_of_words(names), rank, len(_words(notice))).alias("share"),
                  F.lit(label).alias("label"))
-        for label, notice in notices])
+        for label, names, notice in notices])
     return tokens.select(
         "row", F.size("w").cast("long").alias("n_words"),
         F.coalesce(places, F.array().cast("array<struct<start:bigint,label:string>>")).alias("places"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +29,7 @@ END = 2
 SHARD_TOKENS = 1 << 21
 MOST_PIECES = 1_000_000
 
-_TWO_SPACES = re.compile(r"[\s\x85]{2}")
+_TWO_SPACES = r"[\s\x85]{2}"
 
 SCHEMA = "part int, before bigint, doc_ids array<bigint>, lengths array<bigint>, matrix binary"
 
@@ -38,13 +39,13 @@ class Encoder:
 
     Such a tokenizer joins no characters across a space between two visible
     characters, so words have ids of their own there.  Texts with white space
-    in a row are encoded in one piece.
+    in a row, or with the string of a special token, are encoded in one piece.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        # The strings of special tokens in a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.in_one_piece = re.compile("|".join([_TWO_SPACES, *map(re.escape, special)]))
         vocabulary = self.tokenizer.get_vocab()
         self.bits = max(*vocabulary.values(), END).bit_length()
         self.kind = np.uint16 if self.bits <= 16 else np.uint32
@@ -77,7 +78,7 @@ class Encoder:
         """Ids of each text with the end id, as little-endian numbers of ``kind``."""
         lines = ["\n" + (t or "") for t in texts]
         # A line break stays with the word after it; the first one is taken off again.
-        words = [None if _TWO_SPACES.search(t) else t.replace("\n", " \n").split(" ")[1:] for t in lines]
+        words = [None if self.in_one_piece.search(t) else t.replace("\n", " \n").split(" ")[1:] for t in lines]
         if len(self.known) > MOST_PIECES:
             self.known.clear()
         new = set().union(*filter(None, words)) - self.known.keys()
@@ -90,6 +91,12 @@ class Encoder:
         ]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(definition: str) -> Encoder:
+    """The encoder of a tokenizer; a Python worker keeps it, with the words it knows, for its next tasks."""
+    return Encoder(definition)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, doc_id: str = "doc_id",
                  text: str = "text") -> None:
     """Encode every text (NULL: empty) and write the token files to the new folder ``path``.
@@ -100,7 +107,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, doc_id: str =
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = Encoder(definition), TaskContext.get().partitionId()
+        encoder, part = encoder_of(definition), TaskContext.get().partitionId()
         ids, coded, held, before = [], [], 0, 0
 
         def shard() -> pa.RecordBatch:

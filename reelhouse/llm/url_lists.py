@@ -1,10 +1,10 @@
-"""URL filter against dated lists: each capture is judged by the entries active when it was fetched.
+"""URL filter against dated block lists: each capture is judged by the entries in force when it was fetched.
 
-A list is a log of events that add or remove a host.  Events become validity
-intervals, and every capture is matched as of its fetch time with the intervals
-of its host and of the domains above it.  Intervals are cut at fixed periods,
-so a capture meets only the entries of its own period, and a host with a third
-of all captures is an ordinary skewed join that Spark splits.
+An entry is a host, or a host and path.  A list is a log of changes that add or
+remove entries; the changes become validity intervals, cut at fixed periods.  A
+capture asks for its host and the domains above it, each with every leading part of
+its path, and matches the intervals of its own period as of its fetch time.  A host
+with a third of all captures is an ordinary skewed join that Spark splits.
 """
 
 from __future__ import annotations
@@ -12,14 +12,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PERIOD_DAYS = 32
-DAY = 86_400
+PERIOD_SECONDS = 32 * 86_400
+
+_CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def clean_host(name: Column) -> Column:
+    """The host without ASCII capitals and one closing dot; NULL if nothing is left."""
+    return F.nullif(F.regexp_replace(F.translate(name, _CAPITALS, _SMALL), r"\.\z", ""), F.lit(""))
 
 
 def host(url: Column) -> Column:
-    """Lower-cased host of a URL without user, port and closing dot; NULL if it has none."""
-    found = F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
-    return F.nullif(F.lower(F.rtrim(found, F.lit("."))), F.lit(""))
+    """Host of a URL without user and port, cleaned; NULL if the URL names none."""
+    authority = F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)
+    return clean_host(F.regexp_replace(F.regexp_replace(authority, "^.*@", ""), r":[0-9]*\z", ""))
+
+
+def path(url: Column) -> Column:
+    """Path of a URL, from its first slash up to the query or fragment."""
+    return F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*([^?#]*)", 1)
 
 
 def domains(name: Column) -> Column:
@@ -28,45 +39,63 @@ def domains(name: Column) -> Column:
     return F.transform(parts, lambda _, i: F.array_join(F.slice(parts, i + 1, F.size(parts)), "."))
 
 
-def validity(events: DataFrame, until: Column) -> DataFrame:
-    """``list, host, valid_from, valid_to`` from events ``list, host, at, active``.
+def leading_parts(name: Column, most: Column) -> Column:
+    """An empty path and every part of a path that ends before a slash or at its end, up to ``most`` slashes."""
+    parts = F.split(name, "/")
+    return F.transform(F.sequence(F.lit(1), F.least(F.size(parts), most + 1)),
+                       lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+
+
+def validity(changes: DataFrame) -> DataFrame:
+    """``list_name, domain, part, valid_from, valid_to`` from ``list_name, entry, action, changed_at``.
 
-    An entry holds from the event that adds it up to the next event of the same
-    list and host; the last one holds up to ``until``.  Of events at the same
-    time the removal counts.  Events without a host or time are ignored.
+    An entry is in force from the change that adds it up to the next change of
+    the same list and entry; ``valid_to`` is NULL for the last one.  Entries
+    that differ only in capitals of the host, its closing dot or a closing slash
+    are one entry.  Of changes at the same time an addition counts.  Changes
+    with a NULL or without a host are ignored.
     """
-    known = events.where(F.col("host").isNotNull() & F.col("at").isNotNull()).groupBy("list", "host", "at").agg(
-        F.min("active").alias("active"))
-    following = F.lead("at").over(Window.partitionBy("list", "host").orderBy("at"))
-    return known.select("list", F.lower("host").alias("host"), F.col("at").alias("valid_from"), "active",
-                        F.coalesce(following, until).alias("valid_to")).where(
-        "active AND valid_from < valid_to").drop("active")
+    name = F.regexp_extract("entry", "^[^/]*", 0)
+    events = changes.select(
+        "list_name", clean_host(name).alias("domain"),
+        F.regexp_replace(F.expr("substring(entry, length(regexp_extract(entry, '^[^/]*', 0)) + 1)"), r"/\z", "").alias("part"),
+        "changed_at", (F.col("action") == "add").alias("adds"),
+    ).dropna().groupBy("list_name", "domain", "part", "changed_at").agg(F.max("adds").alias("adds"))
+    following = F.lead("changed_at").over(Window.partitionBy("list_name", "domain", "part").orderBy("changed_at"))
+    return events.select("list_name", "domain", "part", F.col("changed_at").alias("valid_from"), "adds",
+                         following.alias("valid_to")).where("adds").drop("adds")
 
 
 def _period(at: Column) -> Column:
-    return F.floor(F.unix_timestamp(at) / (PERIOD_DAYS * DAY))
+    return F.floor(F.unix_timestamp(at) / PERIOD_SECONDS)
 
 
-def judged_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
-    """``page_id, host, fetched_at, blocked, lists`` for every capture ``page_id, url, fetched_at``.
+def judged_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
+    """``capture_id, url, fetched_at, lists, keep`` for every distinct capture.
 
-    ``lists`` names the lists whose entries were active at the fetch time,
-    sorted and comma-joined.  A capture without a host or fetch time is on no
-    list.  Repeated captures of a page at one time are one row.
+    ``lists`` has the names of the lists with an entry in force that covers the
+    URL, sorted; ``keep`` is true if there are none.  A capture without a host or
+    fetch time is on no list.  Without changes every capture is kept, without
+    captures there are no rows.  Other columns are ignored.
     """
-    visits = captures.select("page_id", host(F.col("url")).alias("host"), F.col("fetched_at")).distinct()
-    horizon = captures.agg(F.max("fetched_at")).first()[0]
-    entries = validity(events, F.lit(horizon) + F.expr("INTERVAL 1 DAY")).select(
-        F.col("list"), F.col("host").alias("domain"), "valid_from", "valid_to",
-        F.explode(F.sequence(_period(F.col("valid_from")), _period(F.col("valid_to")))).alias("period"))
-    asked = visits.where("host IS NOT NULL AND fetched_at IS NOT NULL").select(
-        "*", F.explode(domains(F.col("host"))).alias("domain"), _period(F.col("fetched_at")).alias("period"))
+    visits = captures.select("capture_id", "url", "fetched_at").distinct()
+    periods = visits.agg(F.min(_period(F.col("fetched_at"))), F.max(_period(F.col("fetched_at")))).first()
+    first, last = (F.lit(p or 0) for p in periods)
+    entries = validity(changes)
+    deepest = F.lit(entries.agg(F.max(F.regexp_count("part", F.lit("/")))).first()[0] or 0)
+    start = F.greatest(_period(F.col("valid_from")), first)
+    end = F.least(F.coalesce(_period(F.col("valid_to")), last), last)
+    dated = entries.where(start <= end).select("*", F.explode(F.sequence(start, end)).alias("period"))
+    asked = visits.select(
+        F.struct("capture_id", "url", "fetched_at").alias("capture"), "fetched_at", _period(F.col("fetched_at")).alias("period"),
+        leading_parts(path(F.col("url")), deepest).alias("parts"), F.explode(domains(host(F.col("url")))).alias("domain"),
+    ).select("capture", "fetched_at", "period", "domain", F.explode("parts").alias("part"))
     hits = (
-        asked.join(entries, ["domain", "period"])
-        .where("fetched_at >= valid_from AND fetched_at < valid_to")
-        .groupBy(F.struct("page_id", "host", "fetched_at").alias("capture"))
-        .agg(F.array_join(F.array_sort(F.collect_set("list")), ",").alias("lists"))
+        asked.join(dated, ["domain", "part", "period"])
+        .where((F.col("fetched_at") >= F.col("valid_from")) & (
+            F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to"))))
+        .groupBy("capture").agg(F.array_sort(F.collect_set("list_name")).alias("found"))
     )
-    return visits.select(F.struct("page_id", "host", "fetched_at").alias("capture")).join(
-        hits, "capture", "left").select(
-        "capture.*", F.col("lists").isNotNull().alias("blocked"), F.coalesce("lists", F.lit("")).alias("lists"))
+    lists = F.coalesce("found", F.array().cast("array<string>"))
+    return visits.select(F.struct("capture_id", "url", "fetched_at").alias("capture")).join(hits, "capture", "left").select(
+        "capture.*", lists.alias("lists"), (F.size(lists) == 0).alias("keep"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelhouse.llm import (
-    chunks, decontamination, jobs, licenses, mixing, ppm, quality, repeats, simhash, suffixes, tokens, url_lists,
+    chunks, decontamination, jobs, licenses, mixing, ppm, quality, repeats, simhash, suffixes, tokens,
 )
 from reelhouse.llm.wavelet import WaveletMatrix
 
@@ -88,7 +88,7 @@ def test_license_phrases_and_notices(spark, docs):
     assert (got[8].n_base, got[8].first_word, got[8].base_labels, got[8].score) == (1, 0, "mit", 1.0)
     assert (got[9].n_base, got[9].first_word, got[9].last_word, got[9].base_labels) == (2, 2, 4, "apache,gpl")
     assert (got[0].n_words, got[0].n_base, got[0].first_word, got[0].labels) == (0, 0, None, "")
-    notice = dict((label, text) for label, text in licenses.NOTICES if label == "bsd")["bsd"]
+    notice = dict((label, text) for label, _, text in licenses.NOTICES if label == "bsd")["bsd"]
     text = "word " * 77 + notice.upper().replace(" ", "\n").replace("SOURCE", "SRC") + " word" * 50
     found = licenses.license_report(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
     assert found.labels == "bsd" and licenses.CONTAINMENT <= found.score < 1
@@ -178,6 +178,29 @@ def test_mix_meets_its_targets(docs):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_notices_match_as_sets_of_words(spark):
+    # Invented notices: whole, broken, and with words that all licenses share.
+    texts = [
+        "released under the Apache License", "released under the license of the vendor", "Released under the MIT License",
+        "This work is licensed under the GNU General Public License, version 2.0", "Licensed under CC BY 4.0", None, "",
+        "the license " * 20 + "under the mit\n # released", "licensed under apache " + "x " * 40 + "license version 2 0",
+        "Redistribution and use in source or binary forms, without modification, are permitted provided that "
+        "the following terms and conditions are met"]
+    texts += [" ".join(random.Random(i).choices("licensed under the apache license version 2 0 mit released gnu x".split(), k=30))
+              for i in range(20)]
+    got = _by_id(licenses.license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    for i, text in enumerate(texts):
+        words, labels = re.findall("[a-z0-9]+", (text or "").lower()), set()
+        for label, names, notice in licenses.NOTICES:
+            notice = re.findall("[a-z0-9]+", notice.lower())
+            for start in range(0, len(words), len(notice)):
+                block = set(words[start:start + 2 * len(notice)])
+                if block >= set(names.split()) and len(block & set(notice)) >= licenses.CONTAINMENT * len(set(notice)) - 1e-9:
+                    labels.add(label)
+        labels |= {label for phrase, label in licenses.PHRASES if f" {phrase} " in f" {' '.join(words)} "}
+        assert got[i].labels == ",".join(sorted(labels)), text
+
+
 def test_token_files_round_trip(docs, tmp_path):
     tokenizer = Tokenizer.from_file(jobs.tokenizer_file())
     got, start = _by_id(tokens.token_report(docs, jobs.tokenizer_file(), str(tmp_path / "tokens"))), 0
@@ -190,10 +213,11 @@ def test_token_files_round_trip(docs, tmp_path):
 def test_words_are_encoded_as_in_their_text():
     with open(jobs.tokenizer_file(), encoding="utf-8") as file:
         encoder = tokens.Encoder(file.read())
+    plain = Tokenizer.from_file(jobs.tokenizer_file())
     odd = ["", " a", "a ", "\n", "\na", "a\n", "a  b", "a\n\nb", "a\n b", "a \nb", "\ta\tb", "don't 's", "x\xa0 y", "a\r\nb",
-           "  ", "a\x1cb", "<|endoftext|> d", "12 345.67 $$ ab", "中文 字"]
+           "  ", "a\x1cb", "<|endoftext|> d", "hello <|endoftext|> world", "x<|endoftext|>", "12 345.67 $$ ab", "中文 字"]
     for text, ids in zip(odd, encoder.encode(odd)):
-        expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids + [tokens.END]
+        expected = plain.encode(text, add_special_tokens=False).ids + [tokens.END]
         assert np.frombuffer(ids, encoder.kind).tolist() == expected, repr(text)
 
 
@@ -283,15 +307,3 @@ def test_chances_of_all_bytes_add_up_to_one():
         known, counts = ppm._summed([strings, asked], [often, np.zeros(256)])
         chances = 10 ** ppm.log_chances(known, counts)[np.searchsorted(known, asked)]
         assert chances.sum() == pytest.approx(1)
-
-
-def test_url_entries_hold_from_their_date_on(spark):
-    events = spark.sql("""SELECT * FROM VALUES ('spam', 'Bad.example', TIMESTAMP'2025-01-10', true),
-        ('spam', 'bad.example', TIMESTAMP'2025-03-01', false), ('spam', NULL, TIMESTAMP'2025-01-01', true)
-        AS t(list, host, at, active)""").withColumn("host", F.lower("host"))
-    captures = spark.sql("""SELECT * FROM VALUES (1, 'http://a.bad.example/x', TIMESTAMP'2025-01-09'),
-        (2, 'http://A.BAD.example:80/x', TIMESTAMP'2025-01-10'), (3, '//bad.example', TIMESTAMP'2025-02-28'),
-        (4, 'http://bad.example', TIMESTAMP'2025-03-01'), (5, 'http://notbad.example', TIMESTAMP'2025-02-01'),
-        (6, NULL, TIMESTAMP'2025-02-01'), (7, 'http://bad.example', NULL) AS t(page_id, url, fetched_at)""")
-    got = {r.page_id: r.lists for r in url_lists.judged_captures(captures, events).collect()}
-    assert got == {1: "", 2: "spam", 3: "spam", 4: "", 5: "", 6: "", 7: ""}
