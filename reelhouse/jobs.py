@@ -16,10 +16,10 @@ from reelhouse.operators import graph, frequent
 from reelhouse.operators.keys import surrogate_keys
 from reelhouse.operators.layout import cluster_rows as _cluster_rows
 from reelhouse.operators.modeling import broadcast_if_small, explode_list
-from reelhouse.plans import analytics, bronze, gold, quality, scans, serving, silver
+from reelhouse.plans import analytics, bronze, details, gold, history, quality, scans, serving, silver
 from reelhouse.plans.refresh import refresh_layers as _refresh_layers
-from reelhouse.schemas import SERVING_SPECS, SOURCE_TABLES
-from reelhouse.sources import catalog, deliveries
+from reelhouse.schemas import DETAIL_COLUMNS, SERVING_SPECS, SOURCE_TABLES
+from reelhouse.sources import catalog, deliveries, external
 from reelhouse.sources.catalog import Lake, read_layer_table, write_layer_table
 from reelhouse.sources.film import read_deliveries, read_source
 
@@ -519,3 +519,84 @@ def read_delimited_quoted(spark: SparkSession, root: str) -> DataFrame:
     """Delivered data lines parsed with double-quote quoting on."""
     return deliveries.read_delimited_quoted(read_deliveries(spark, root))
 
+
+# ---------------------------------------------------------------- episodes, crew and credits
+
+def episode_crew_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load episodes and crew through bronze into silver; returns table_name, rows, failed_casts."""
+    lake = _lake(spark, root)
+    bronze.bronze_load(spark, {t: read_source(spark, root, t) for t in DETAIL_COLUMNS}, lake)
+    return silver.silver_load(spark, lake, tables=list(DETAIL_COLUMNS))
+
+
+def _detail(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return silver.silver_table(table, bronze.bronze_table(read_source(spark, root, table)))
+
+
+def title_foundation(spark: SparkSession, root: str) -> DataFrame:
+    """One record per title with rating, episode, crew and credits, written as a silver table."""
+    d = _dedup(spark, root)
+    records = details.title_foundation(
+        analytics.rated_titles(d["titles"], d["ratings"]), _detail(spark, root, "title_episode"),
+        _detail(spark, root, "title_crew"), d["principals"], d["people"])
+    return _written(spark, _lake(spark, root), "silver", "title_foundation", records)
+
+
+def season_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes, missing episodes, votes and rating of every season of every series."""
+    d = _dedup(spark, root)
+    return details.season_ratings(d["titles"], d["ratings"], _detail(spark, root, "title_episode"))
+
+
+def crew_credit_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Directors and writers named by the crew source, by the credits, or by both."""
+    return details.crew_credit_reconciliation(
+        _detail(spark, root, "title_crew"), silver_tables(spark, root)["title_principals"])
+
+
+def director_filmography(spark: SparkSession, root: str) -> DataFrame:
+    """Titles, active years and weighted rating of every director."""
+    return details.director_filmography(
+        rated_titles(spark, root), _detail(spark, root, "title_crew"), dedup_people(spark, root))
+
+
+def character_credits(spark: SparkSession, root: str) -> DataFrame:
+    """One row per played character; credits with malformed lists are written to a rejects table."""
+    played, rejects = details.character_credits(dedup_principals(spark, root))
+    write_layer_table(rejects, _lake(spark, root), "silver", "character_rejects")
+    return played
+
+
+def people_centrality(spark: SparkSession, root: str) -> DataFrame:
+    """How central each credited person is in the network of titles and people."""
+    ranked = graph.centrality(silver_tables(spark, root)["title_principals"], "nconst", "tconst")
+    return ranked.withColumnRenamed("groups", "titles")
+
+
+# ---------------------------------------------------------------- deliveries into the layers
+
+def apply_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Load the layers up to silver, merge all deliveries into silver and rebuild gold and serving."""
+    lake = _lake(spark, root)
+    _refresh_layers(spark, lake, {t: read_source(spark, root, t) for t in SOURCE_TABLES}, end="silver")
+    return history.apply_deliveries(spark, lake, read_deliveries(spark, root))
+
+
+def title_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every title through all deliveries, written as a silver table."""
+    versions = history.title_versions(
+        dedup_titles(spark, root), history.delivered_rows(read_deliveries(spark, root), "title_basics"))
+    return _written(spark, _lake(spark, root), "silver", "title_versions", versions)
+
+
+EXTERNAL_TABLES = ("dim_genres", "dim_peoples", "dim_professions", "dim_titles", "fact_final")
+
+
+def load_external_serving_check(spark: SparkSession, root: str) -> DataFrame:
+    """Publish five serving tables, load them into the target catalog and report what it then holds."""
+    lake = _lake(spark, root)
+    built = gold_tables(spark, root)
+    serving.publish_tables(spark, lake, {t: built[t] for t in EXTERNAL_TABLES})
+    target = external.target_namespace(spark, lake)
+    external.load_serving_tables({t: serving.read_serving(spark, lake, t) for t in EXTERNAL_TABLES}, target)
+    return external.column_report({t: spark.table(f"{target}.{t}") for t in EXTERNAL_TABLES})

@@ -25,7 +25,6 @@ from reelhouse.operators.skew import skew_safe_left_join
 from reelhouse.schemas import FACT_FINAL_PARTITIONS, GOLD_SCHEMAS
 from reelhouse.sources.catalog import (
     Lake,
-    ensure_namespace,
     promote_table,
     read_layer_table,
     row_count,
@@ -162,11 +161,8 @@ def gold_tables(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def write_fact_final(df: DataFrame, lake: Lake) -> dict:
     """Store the wide fact partitioned by title type and start year, replacing all
     earlier partitions; NULL values form their own partition.  Returns its row count."""
-    ensure_namespace(df.sparkSession, lake, "gold")
     return write_partitioned(
-        df, lake.namespace("gold"), "fact_final", lake.path("gold", "fact_final"),
-        list(FACT_FINAL_PARTITIONS), sort_cols=["tconst"], metrics=row_count(),
-    )
+        df, lake, "gold", "fact_final", FACT_FINAL_PARTITIONS, sort_cols=["tconst"], metrics=row_count())
 
 
 def read_fact_final(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -215,11 +211,7 @@ PASSTHROUGH_TABLES = ("title_akas", "title_principals")
 def gold_passthrough(spark: SparkSession, lake: Lake) -> dict[str, int]:
     """Copy the typed alternate titles and credits to gold unchanged (no fact uses them).
     Returns each copy's row count."""
-    ensure_namespace(spark, lake, "gold")
     return {
-        name: promote_table(
-            spark, f"{lake.namespace('silver')}.{name}", f"{lake.namespace('gold')}.{name}",
-            lake.path("gold", name), metrics=row_count(),
-        )["rows"]
+        name: promote_table(spark, lake, name, "silver", "gold", row_count())["rows"]
         for name in PASSTHROUGH_TABLES
     }

@@ -23,7 +23,8 @@ def _marker(lake: Lake, layer: str) -> str:
     return f"{lake.root}/_state/{layer}"
 
 
-def _mark(spark: SparkSession, lake: Lake, layer: str, complete: bool) -> None:
+def mark(spark: SparkSession, lake: Lake, layer: str, complete: bool) -> None:
+    """Record whether a layer is complete."""
     spark.createDataFrame([(layer, complete)], "layer string, complete boolean").coalesce(1).write.mode(
         "overwrite"
     ).parquet(_marker(lake, layer))
@@ -66,7 +67,7 @@ def refresh_layers(
         raise ValueError("the bronze layer needs the delivered sources")
     # Whatever follows the start is stale from the first write on, also beyond ``end``.
     for layer in LAYERS[i:]:
-        _mark(spark, lake, layer, False)
+        mark(spark, lake, layer, False)
     report = []
     for layer in LAYERS[i: j + 1]:
         if layer == "bronze":
@@ -77,7 +78,7 @@ def refresh_layers(
             written = gold.gold_load(spark, lake)
         else:
             written = serving.serving_load(spark, lake)
-        _mark(spark, lake, layer, True)
+        mark(spark, lake, layer, True)
         # One row per written table: a report of at most a few dozen rows.
         report += [(layer, r["table_name"], r["rows"]) for r in written.collect()]
     return summary_frame(spark, report, "layer string, table_name string, rows bigint")

@@ -7,6 +7,8 @@ bronze: nothing is filtered or deduplicated here.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
@@ -76,15 +78,16 @@ def failed_cast_flags(table: str, bronze: DataFrame) -> list[tuple[str, Column]]
     ]
 
 
-def silver_load(spark: SparkSession, lake: Lake, on_error: str = "null") -> DataFrame:
-    """Read the bronze tables through the catalog and write the five silver tables.
+def silver_load(spark: SparkSession, lake: Lake, on_error: str = "null",
+                tables: Sequence[str] = SOURCE_TABLES) -> DataFrame:
+    """Read the bronze ``tables`` through the catalog and write their silver tables.
 
     Returns ``table_name, rows, failed_casts``: failed casts are present bronze
     values in typed columns that became NULL.  Both are measured on the bronze
     rows as they stream into the write, in the same pass.
     """
     report = []
-    for name in SOURCE_TABLES:
+    for name in tables:
         bronze = read_layer_table(spark, lake, "bronze", name)
         failed = sum((test.cast("long") for _, test in failed_cast_flags(name, bronze)), F.lit(0))
         observation = Observation()

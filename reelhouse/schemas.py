@@ -41,6 +41,12 @@ SOURCE_COLUMNS: dict[str, tuple[str, ...]] = {
 
 SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_COLUMNS)
 
+# Sources that add episodes and crew to the titles.  They are loaded by a job of their own.
+DETAIL_COLUMNS: dict[str, tuple[str, ...]] = {
+    "title_episode": ("tconst", "parentTconst", "seasonNumber", "episodeNumber"),
+    "title_crew": ("tconst", "directors", "writers"),
+}
+
 
 def source_file_name(table: str) -> str:
     """Delivered file name of a source table: ``title_basics`` -> ``title.basics.tsv``."""
@@ -75,6 +81,10 @@ SILVER_SCHEMAS: dict[str, T.StructType] = {
         ("titleId", S), ("ordering", I), ("title", S), ("region", S), ("language", S),
         ("types", ARR), ("attributes", ARR), ("isOriginalTitle", I),
     ),
+    "title_episode": _schema(
+        ("tconst", S), ("parentTconst", S), ("seasonNumber", I), ("episodeNumber", I),
+    ),
+    "title_crew": _schema(("tconst", S), ("directors", ARR), ("writers", ARR)),
 }
 
 # Typed columns of each silver table and their conversions ("int" or "float").
@@ -84,6 +94,8 @@ TYPED_COLUMNS: dict[str, dict[str, str]] = {
     "name_basics": {"birthYear": "int", "deathYear": "int"},
     "title_principals": {"ordering": "int"},
     "title_akas": {"ordering": "int", "isOriginalTitle": "int"},
+    "title_episode": {"seasonNumber": "int", "episodeNumber": "int"},
+    "title_crew": {},
 }
 
 # Comma-separated list columns of each silver table.
@@ -93,6 +105,8 @@ LIST_COLUMNS: dict[str, tuple[str, ...]] = {
     "name_basics": ("primaryProfession", "knownForTitles"),
     "title_principals": (),
     "title_akas": ("types", "attributes"),
+    "title_episode": (),
+    "title_crew": ("directors", "writers"),
 }
 
 GOLD_SCHEMAS: dict[str, T.StructType] = {

@@ -73,51 +73,6 @@ def read_layer_table(spark: SparkSession, lake: Lake, layer: str, name: str) ->
     return spark.table(lake.qualified(layer, name))
 
 
-def write_table(
-    df: DataFrame,
-    namespace: str,
-    name: str,
-    path: str | None = None,
-    mode: str = "overwrite",
-    fmt: str = "parquet",
-    partition_cols: Sequence[str] | None = None,
-    metrics: Mapping[str, Column] | None = None,
-) -> dict[str, Any]:
-    """Write and register a table, creating its namespace if needed.
-
-    With a path the table is external; without one it is managed.  Parquet is
-    written with Snappy compression.  Partitioned overwrites are static: every
-    earlier partition is replaced.
-
-    ``metrics`` are aggregate expressions over the written rows (such as a row
-    count), computed while writing instead of by reading the table again;
-    their values are returned.
-    """
-    spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    observation = None
-    if metrics:
-        observation = Observation()
-        df = df.observe(observation, *[e.alias(k) for k, e in metrics.items()])
-    writer = (
-        df.write.format(fmt).mode(mode)
-        .option("compression", "snappy")
-        .option("partitionOverwriteMode", "static")
-    )
-    if path:
-        writer = writer.option("path", path)
-    if not partition_cols:
-        writer.saveAsTable(f"`{namespace}`.`{name}`")
-    else:
-        # Every task writes one file per partition folder it holds.  Merging
-        # small shuffle partitions would leave a few tasks writing hundreds of
-        # folders each, so merging is off while the rows are laid out;
-        # splitting oversized partitions stays on.
-        with session_settings(spark, {COALESCE_SETTING: "false"}):
-            writer.partitionBy(*partition_cols).saveAsTable(f"`{namespace}`.`{name}`")
-    return dict(observation.get) if observation is not None else {}
-
-
 def row_count() -> dict[str, Column]:
     """The metric of a written table's row count."""
     return {"rows": F.count(F.lit(1))}
@@ -128,15 +83,31 @@ def write_layer_table(
     lake: Lake,
     layer: str,
     name: str,
-    partition_cols: Sequence[str] | None = None,
+    partition_cols: Sequence[str] = (),
     path: str | None = None,
     metrics: Mapping[str, Column] | None = None,
 ) -> dict[str, Any]:
-    ensure_namespace(df.sparkSession, lake, layer)
-    return write_table(
-        df, lake.namespace(layer), name, path or lake.path(layer, name),
-        partition_cols=partition_cols, metrics=metrics,
-    )
+    """Replace a table of a layer, all of its partitions included.
+
+    ``metrics`` are aggregates over the written rows (such as a row count).
+    They are observed during the write, so the table isn't read again for them,
+    and returned by name.
+    """
+    spark = df.sparkSession
+    ensure_namespace(spark, lake, layer)
+    observation = Observation()
+    if metrics:
+        df = df.observe(observation, *[e.alias(k) for k, e in metrics.items()])
+    settings = {"spark.sql.sources.partitionOverwriteMode": "static"}
+    if partition_cols:
+        # Every task writes a file to each partition folder it holds rows of, so small
+        # shuffle partitions must not be merged; large ones are still split.
+        settings[COALESCE_SETTING] = "false"
+    with session_settings(spark, settings):
+        df.write.saveAsTable(
+            lake.qualified(layer, name), format="parquet", mode="overwrite",
+            partitionBy=list(partition_cols) or None, path=path or lake.path(layer, name))
+    return dict(observation.get) if metrics else {}
 
 
 def by_partition_folder(df: DataFrame, cols: Sequence[str], sort_cols: Sequence[str] = ()) -> DataFrame:
@@ -150,24 +121,19 @@ def by_partition_folder(df: DataFrame, cols: Sequence[str], sort_cols: Sequence[
 
 
 def write_partitioned(
-    df: DataFrame, namespace: str, name: str, path: str, cols: Sequence[str],
+    df: DataFrame, lake: Lake, layer: str, name: str, cols: Sequence[str],
     sort_cols: Sequence[str] = (), metrics: Mapping[str, Column] | None = None,
 ) -> dict[str, Any]:
-    """Write a table partitioned by ``cols``, replacing all earlier partitions."""
-    return write_table(
-        by_partition_folder(df, cols, sort_cols), namespace, name, path,
-        partition_cols=cols, metrics=metrics,
-    )
+    """Replace a layer's table, stored in a folder for each value of ``cols``."""
+    return write_layer_table(by_partition_folder(df, cols, sort_cols), lake, layer, name, cols, metrics=metrics)
 
 
 def promote_table(
-    spark: SparkSession, source: str, target: str, path: str,
+    spark: SparkSession, lake: Lake, name: str, source: str, target: str,
     metrics: Mapping[str, Column] | None = None,
 ) -> dict[str, Any]:
-    """Copy a catalog table unchanged to another namespace: ``ns.name`` to ``ns.name``."""
-    src_ns, src_name = source.split(".", 1)
-    dst_ns, dst_name = target.split(".", 1)
-    return write_table(read_table(spark, src_ns, src_name), dst_ns, dst_name, path, metrics=metrics)
+    """Copy a table unchanged from layer ``source`` to layer ``target``."""
+    return write_layer_table(read_layer_table(spark, lake, source, name), lake, target, name, metrics=metrics)
 
 
 def query_layer(spark: SparkSession, namespace: str, sql: str) -> DataFrame:
@@ -218,14 +184,11 @@ def stage_slot(
     run is staged.  Returns the slot and the write's ``metrics``.
     """
     spark = df.sparkSession
-    ensure_namespace(spark, lake, layer)
     view = lake.qualified(layer, name)
     slot = "b" if _slot_of(spark, view) == "a" else "a"
     target = f"{name}__{slot}"
-    measured = write_table(
-        df, lake.namespace(layer), target, lake.path(layer, f"{name}/slot={slot}"),
-        partition_cols=list(partition_cols) or None, metrics=metrics,
-    )
+    measured = write_layer_table(
+        df, lake, layer, target, partition_cols, lake.path(layer, f"{name}/slot={slot}"), metrics)
     return slot, measured
 
 

@@ -1,16 +1,19 @@
-"""Delimited text files: the plain reader and a schema-validating reader.
+"""Tab-separated text files: a manifest, and a reader that sets bad lines aside.
 
-Both read files in place (any Hadoop URI) with Spark's CSV source, so a
-large file is split across tasks.
+Files are read in place (any Hadoop URI) as lines of text, so a large file is split
+across tasks.  A line's fields are counted on the raw line: which lines are bad does
+not depend on the columns that a query reads.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from reelhouse.functions.parsing import MISSING_MARKER
+from reelhouse.functions.parsing import missing_to_null
+from reelhouse.sources.deliveries import without_trailing_cr
 
 
 def source_manifest_files(spark: SparkSession, root: str, glob: str = "*.tsv") -> DataFrame:
@@ -31,66 +34,40 @@ def source_manifest_files(spark: SparkSession, root: str, glob: str = "*.tsv") -
     return manifest
 
 
-def read_delimited(
-    spark: SparkSession,
-    path: str,
-    sep: str = "\t",
-    header: bool = True,
-    infer_schema: bool = False,
-    quote: str = "",
-) -> DataFrame:
-    """Read delimited text, by default tab-separated with a header, all columns strings.
+def read_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
+    """The lines after the header of every file under ``path``, as column ``line``.
 
-    Quoting is off by default (``quote=""``), so a double quote is an ordinary
-    character; pass ``quote='"'`` for CSV quoting, where a field opening a
-    quote that never closes swallows the rest of its line.  Short lines are
-    padded with NULL and long lines truncated.  Empty fields and cells equal
-    to the missing marker read as NULL.
+    A line ends at a line feed; one carriage return before it is dropped.  Every
+    file with any line must start with ``header``, or the read fails.
     """
-    reader = (
-        spark.read.option("sep", sep)
-        .option("header", header)
-        .option("inferSchema", infer_schema)
-        .option("quote", quote)
-        .option("mode", "PERMISSIVE")
-    )
-    df = reader.csv(path)
-    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    return df.replace(MISSING_MARKER, None, subset=strings) if strings else df
-
-
-CORRUPT = "_corrupt_record"
+    text = spark.read.text(path, lineSep="\n").select(
+        without_trailing_cr(F.col("value")).alias("line"), F.col("_metadata.file_path").alias("file"),
+        (F.col("_metadata.file_block_start") == 0).alias("leads"))
+    # The block at a file's start is read in one go, so its smallest row number is the first line.
+    numbered = text.withColumn("row", F.monotonically_increasing_id())
+    files = numbered.groupBy("file").agg(
+        F.min_by("line", F.when(F.col("leads"), F.col("row"))).alias("first"),
+        F.count_if(F.col("line") == header).alias("headers"))
+    found = files.agg(
+        F.min(F.when(F.col("first") != header, F.struct("file", "first"))).alias("wrong"),
+        F.coalesce(F.sum(F.col("headers") - 1), F.lit(0)).alias("again")).first()
+    if found["wrong"]:
+        raise ValueError(f"{found['wrong']['file']} starts with {found['wrong']['first']!r} instead of {header!r}")
+    # A later line that reads like the header is data.
+    return text.select("line").where(F.col("line") != header).union(
+        spark.range(found["again"]).select(F.lit(header)))
 
 
-def read_validated(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t") -> DataFrame:
-    """Read delimited text against a declared schema.
+def read_table_file(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of a tab-separated file, all strings, and ``bad_line``.
 
-    Every file's header must name the declared columns in order, or the read
-    fails: the scan checks each file's header as it opens it (schema
-    enforcement off), and the first line is also checked up front so a wrong
-    header fails before any work starts.
-    Lines with too few or too many fields are kept with ``_corrupt_record``
-    holding the raw line; valid lines have it NULL.  The corrupt column is
-    materialized together with all columns, so column pruning cannot hide a
-    malformed line.
+    Double quotes are ordinary characters.  A field that is exactly the missing
+    marker or empty is NULL.  A line whose number of fields differs from the
+    header's stands in ``bad_line``, with NULL in all columns; ``bad_line`` is
+    NULL for good lines.
     """
-    header_line = spark.read.text(path).limit(1).collect()
-    if header_line:
-        names = header_line[0]["value"].lstrip("\ufeff").rstrip("\r").split(sep)
-        if names != schema.fieldNames():
-            raise ValueError(f"header {names} does not match the declared columns {schema.fieldNames()}")
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-    df = (
-        spark.read.schema(with_corrupt)
-        .option("sep", sep)
-        .option("header", True)
-        .option("quote", "")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("enforceSchema", False)
-        .csv(path)
-    )
-    strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
-    out = df.replace(MISSING_MARKER, None, subset=strings) if strings else df
-    # Keep every column in the projection so the parser checks the field count.
-    return out.select(*[F.col(c) for c in out.columns])
+    fields = F.split("line", "\t", -1)
+    good = F.size(fields) == len(columns)
+    return read_lines(spark, path, "\t".join(columns)).select(
+        *[F.when(good, missing_to_null(fields[i])).alias(c) for i, c in enumerate(columns)],
+        F.when(~good, F.col("line")).alias("bad_line"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.schemas import SOURCE_COLUMNS
+from reelhouse.schemas import DETAIL_COLUMNS, SOURCE_COLUMNS
 
 
 def source_path(root: str, table: str) -> str:
@@ -20,7 +20,7 @@ def source_path(root: str, table: str) -> str:
 def read_source(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One delivered source with its declared columns, all cast to string."""
     df = spark.read.parquet(source_path(root, table))
-    return df.select(*[F.col(c).cast("string").alias(c) for c in SOURCE_COLUMNS[table]])
+    return df.select(*[F.col(c).cast("string").alias(c) for c in (SOURCE_COLUMNS | DETAIL_COLUMNS)[table]])
 
 
 def read_deliveries(spark: SparkSession, root: str) -> DataFrame:

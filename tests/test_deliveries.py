@@ -8,9 +8,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.schemas import bronze_schema
+from reelhouse.plans.bronze import bronze_load_files
+from reelhouse.schemas import SOURCE_COLUMNS, source_file_name
 from reelhouse.sources import deliveries
-from reelhouse.sources.delimited import read_delimited, read_validated
+from reelhouse.sources.catalog import Lake, read_layer_table
+from reelhouse.sources.delimited import read_table_file
 from reelhouse.sources.film import read_deliveries
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, 0)
@@ -84,30 +86,28 @@ def test_quarantine_holds_for_delivered_table(spark, small_dir):
     assert marked.count() == deliveries.data_lines(lines).count()
 
 
-def test_text_readers(spark, scratch):
-    folder = os.path.join(scratch, "tsv")
-    os.makedirs(folder, exist_ok=True)
-    path = os.path.join(folder, "title.ratings.tsv")
-    # Made-up file content: one good row, one short row, one with an open quote.
-    with open(path, "w", encoding="utf-8") as f:
-        f.write("tconst\taverageRating\tnumVotes\n")
-        f.write("tt0000001\t7.5\t\\N\n")
-        f.write("tt0000002\t6.0\n")
-        f.write('"tt0000003\t6.1\t5\n')
-    plain = read_delimited(spark, path).orderBy("tconst").collect()
-    assert [tuple(r) for r in plain] == [
-        ('"tt0000003', "6.1", "5"), ("tt0000001", "7.5", None), ("tt0000002", "6.0", None)
-    ]
-    quoted = read_delimited(spark, path, quote='"').where(F.col("tconst").startswith("tt0000003")).collect()
-    assert quoted[0].averageRating is None
-    checked = read_validated(spark, path, bronze_schema("title_ratings"))
-    corrupt = checked.where(F.col("_corrupt_record").isNotNull()).collect()
-    assert [r.tconst for r in corrupt] == ["tt0000002"]
-    swapped = os.path.join(folder, "swapped.tsv")
-    with open(swapped, "w", encoding="utf-8") as f:
-        f.write("tconst\tnumVotes\taverageRating\n")
-    with pytest.raises(ValueError):
-        read_validated(spark, swapped, bronze_schema("title_ratings"))
+RATINGS = SOURCE_COLUMNS["title_ratings"]
+
+
+def _write(path, text):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    return path
+
+
+def test_bad_lines_are_the_same_whichever_columns_are_read(spark, scratch):
+    # Made-up file: good lines, one with an open quote, and lines with too few, too many and no fields.
+    path = _write(os.path.join(scratch, "tsv", "title.ratings.tsv"), (
+        "tconst\taverageRating\tnumVotes\r\ntt0000001\t7.5\t\\N\r\ntt0000002\t6.0\n"
+        "\"tt0000003\t\t5\ntt0000004\t6.1\t5\t\n\ntconst\taverageRating\tnumVotes\n\t\t\n"))
+    read = read_table_file(spark, path, RATINGS)
+    good = read.where("bad_line IS NULL").drop("bad_line").collect()
+    assert sorted(map(tuple, good), key=str) == sorted(
+        [("tt0000001", "7.5", None), ('"tt0000003', None, "5"), RATINGS, (None, None, None)], key=str)
+    bad = ["", "tt0000002\t6.0", "tt0000004\t6.1\t5\t"]
+    for columns in (["bad_line"], ["tconst", "bad_line"], read.columns):
+        assert sorted(r.bad_line for r in read.select(*columns).where("bad_line IS NOT NULL").collect()) == bad
 
 
 def test_file_manifest(spark, scratch):
@@ -132,8 +132,6 @@ def test_quoted_lines_match_the_csv_reader_on_written_files(spark, small_dir, sc
     reader with quoting on gives the same records as parsing its lines in place."""
     from collections import Counter
 
-    from reelhouse.schemas import SOURCE_COLUMNS, source_file_name
-
     lines = read_deliveries(spark, small_dir)
     parsed = deliveries.read_delimited_quoted(lines)
     files = [r.path for r in lines.select("path").distinct().collect() if r.path.endswith(".tsv")]
@@ -158,13 +156,24 @@ def test_quoted_lines_match_the_csv_reader_on_written_files(spark, small_dir, sc
         assert got == want, path
 
 
-def test_validated_read_checks_every_file_header(spark, scratch):
+def test_every_file_must_start_with_the_header(spark, scratch):
     folder = os.path.join(scratch, "two-files")
-    os.makedirs(folder, exist_ok=True)
-    # Made-up files: a good one, and one whose header has two columns swapped.
-    with open(os.path.join(folder, "a.tsv"), "w", encoding="utf-8") as f:
-        f.write("tconst\taverageRating\tnumVotes\ntt0000001\t7.0\t3\n")
-    with open(os.path.join(folder, "b.tsv"), "w", encoding="utf-8") as f:
-        f.write("tconst\tnumVotes\taverageRating\ntt0000002\t5\t6.0\n")
-    with pytest.raises(Exception):
-        read_validated(spark, folder, bronze_schema("title_ratings")).collect()
+    # Made-up files: a good one, and one that has the header only on its second line.
+    _write(os.path.join(folder, "a.tsv"), "tconst\taverageRating\tnumVotes\ntt0000001\t7.0\t3\n")
+    assert read_table_file(spark, folder, RATINGS).count() == 1
+    _write(os.path.join(folder, "b.tsv"), "tconst\tnumVotes\taverageRating\ntconst\taverageRating\tnumVotes\n")
+    with pytest.raises(ValueError, match="b.tsv"):
+        read_table_file(spark, folder, RATINGS)
+
+
+def test_bronze_tables_from_files(spark, scratch):
+    folder = os.path.join(scratch, "files")
+    lake = Lake(os.path.join(scratch, "files-lake"), "files_")
+    # Made-up files: the ratings have a short line, the other sources only their header.
+    for table, columns in SOURCE_COLUMNS.items():
+        rows = "tt1\t5.0\t\\N\ntt1\t5.0\t\\N\ntt2\n" if table == "title_ratings" else ""
+        _write(os.path.join(folder, source_file_name(table)), "\t".join(columns) + "\n" + rows)
+    report = {r.table_name: tuple(r)[1:] for r in bronze_load_files(spark, folder, lake).collect()}
+    assert report == {t: (2, 2, 1) if t == "title_ratings" else (0, 0, 0) for t in SOURCE_COLUMNS}
+    assert [tuple(r) for r in read_layer_table(spark, lake, "bronze", "load_rejects").collect()] == [("title_ratings", "tt2")]
+    assert read_layer_table(spark, lake, "bronze", "title_ratings").count() == 2

@@ -43,7 +43,7 @@ def test_stopped_refresh_restarts_from_first_incomplete_layer(spark, scratch, sm
     full = sorted(map(tuple, refresh.refresh_layers(spark, lake, sources).collect()))
     assert refresh.first_incomplete(spark, lake) is None
     # Pretend a run stopped inside the gold layer.
-    refresh._mark(spark, lake, "gold", False)
+    refresh.mark(spark, lake, "gold", False)
     assert refresh.first_incomplete(spark, lake) == "gold"
     with pytest.raises(RuntimeError):
         refresh.refresh_layers(spark, lake, start="serving")
