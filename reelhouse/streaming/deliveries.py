@@ -1,9 +1,9 @@
 """Continuous loading of delivered files.
 
 Delivered files land in a folder as Parquet files of raw lines
-(``path, received_at, line_no, line``), one landing file per delivered file,
-so a delivered file always arrives whole in one micro-batch.  A file-source
-stream picks them up in arrival order; each micro-batch is handled by
+(``path, received_at, line_no, line``).  A landing file holds one or more
+delivered files whole, so a delivered file always arrives in one micro-batch.
+A file-source stream picks them up; each micro-batch is handled by
 ``foreachBatch`` with ordinary batch operators.
 
 Exactly-once results come from idempotent writes rather than from the sink:
@@ -12,9 +12,12 @@ Exactly-once results come from idempotent writes rather than from the sink:
   partitioned by the delivered file, and every micro-batch overwrites just
   the partitions of its own files (dynamic partition overwrite); replaying a
   batch after a failure, or offering a file again, rewrites the same rows;
-* the latest-rating table keeps, per title, the row with the greatest
-  ``(received_at, path, line_no)``; merging is a maximum, so replays change
-  nothing and a late file only wins when it arrived later.
+* the ratings of each file are stored in the same way, and the latest rating
+  of a title is the row with the greatest ``(received_at, path, line_no)`` of
+  all files.  No write touches what an earlier file delivered, so a run that
+  stops in the middle loses nothing.
+
+The tables can also be read by name (:func:`register_tables`).
 
 Progress lives in the stream's checkpoint folder, so a restart resumes where
 the last committed batch ended.
@@ -29,8 +32,7 @@ from pyspark.sql import types as T
 
 from reelhouse.functions.parsing import missing_to_null, strict_float, strict_int
 from reelhouse.schemas import SOURCE_COLUMNS, source_file_name, source_of_file
-from reelhouse.session import materialize
-from reelhouse.sources.catalog import Lake
+from reelhouse.sources.catalog import Lake, ensure_namespace
 from reelhouse.sources.deliveries import line_reasons, utc_date, validate_deliveries
 
 DELIVERY_SCHEMA = T.StructType([
@@ -40,9 +42,6 @@ DELIVERY_SCHEMA = T.StructType([
     T.StructField("line", T.StringType(), False),
 ])
 
-# Hash buckets of the latest-rating table; a merge rewrites only touched buckets.
-RATING_BUCKETS = 64
-
 _SOURCES = {source_of_file(source_file_name(t)): t for t in SOURCE_COLUMNS}
 
 
@@ -84,9 +83,11 @@ LATEST_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampType(), True),
     T.StructField("path", T.StringType(), True),
     T.StructField("line_no", T.LongType(), True),
-    T.StructField("bucket", T.IntegerType(), True),
 ])
 
+# The namespace beside the layers in which the tables have their names.
+DELIVERIES = "deliveries"
+
 
 def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
     (
@@ -105,6 +106,18 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], schema)
 
 
+def land(lines: DataFrame, landing: str) -> None:
+    """Write delivered lines to ``landing``, but for files that are there already.
+
+    One distributed job writes every delivered file whole into one landing file,
+    and a landing file appears as a whole.  So whatever a stopped run has left
+    is complete, and the next run adds the rest.
+    """
+    there = _read_or_empty(lines.sparkSession, landing, DELIVERY_SCHEMA).select("path").distinct()
+    lines.join(there, "path", "left_anti").select(*DELIVERY_SCHEMA.names).repartition("path").write.mode(
+        "append").parquet(landing)
+
+
 def load_delivered_lines(batch: DataFrame, lake: Lake) -> None:
     """Load one micro-batch of delivered lines (whole files) into the lake.
 
@@ -199,15 +212,11 @@ def ingest_summary(spark: SparkSession, lake: Lake) -> DataFrame:
     )
 
 
-def _latest(df: DataFrame) -> DataFrame:
-    """Per tconst, the row with the greatest (received_at, path, line_no)."""
-    best = df.groupBy("tconst").agg(
-        F.max(F.struct("received_at", "path", "line_no", "averageRating", "numVotes")).alias("b")
-    )
-    return best.select(
-        "tconst", "b.averageRating", "b.numVotes", "b.received_at", "b.path", "b.line_no",
-        F.pmod(F.xxhash64("tconst"), F.lit(RATING_BUCKETS)).cast("int").alias("bucket"),
-    )
+def _latest(df: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the row with the greatest (received_at, path, line_no)."""
+    rest = [c for c in LATEST_SCHEMA.names if c not in keys]
+    best = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct("received_at", "path", "line_no")).alias("b"))
+    return best.select(*keys, *[f"b.{c}" for c in rest]).select(*LATEST_SCHEMA.names)
 
 
 def rating_updates(batch: DataFrame) -> DataFrame:
@@ -224,26 +233,23 @@ def rating_updates(batch: DataFrame) -> DataFrame:
     ).where(F.col("tconst").isNotNull())
 
 
-def upsert_latest_ratings(batch: DataFrame, lake: Lake) -> None:
-    """Merge one micro-batch into the latest-rating table, rewriting touched buckets only."""
-    spark = batch.sparkSession
-    path = lake.path("silver", "latest_ratings")
-    updates = materialize(_latest(rating_updates(batch)))
-    touched = [r["bucket"] for r in updates.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    existing = _read_or_empty(spark, path, LATEST_SCHEMA).where(F.col("bucket").isin(touched))
-    merged = materialize(_latest(existing.drop("bucket").unionByName(updates.drop("bucket"))))
-    _overwrite_partitions(merged, path, "bucket")
+def rating_lines_path(lake: Lake) -> str:
+    return lake.path("silver", "delivered_ratings")
+
+
+def store_ratings(batch: DataFrame, lake: Lake) -> None:
+    """Store the last rating of each title in each file of a micro-batch, replacing just these files' rows."""
+    rows = _latest(rating_updates(batch), "tconst", "path")
+    _overwrite_partitions(rows.withColumn("delivery", F.col("path")), rating_lines_path(lake), "delivery")
 
 
 def stream_latest_ratings(
     spark: SparkSession, landing: str, lake: Lake, checkpoint: str, max_files_per_trigger: int = 16
 ) -> None:
-    """Keep the latest delivered rating per title, upserting every file now in ``landing``."""
+    """Keep the latest delivered rating per title, adding every file now in ``landing``."""
     query = (
         _file_stream(spark, landing, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, _batch_id: upsert_latest_ratings(df, lake))
+        .writeStream.foreachBatch(lambda df, _batch_id: store_ratings(df, lake))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -253,9 +259,8 @@ def stream_latest_ratings(
 
 def latest_ratings(spark: SparkSession, lake: Lake) -> DataFrame:
     """The latest-rating table: tconst, averageRating, numVotes, received_at."""
-    return _read_or_empty(spark, lake.path("silver", "latest_ratings"), LATEST_SCHEMA).select(
-        "tconst", "averageRating", "numVotes", "received_at"
-    )
+    return _latest(_read_or_empty(spark, rating_lines_path(lake), LATEST_SCHEMA), "tconst").select(
+        "tconst", "averageRating", "numVotes", "received_at")
 
 
 def merge_ratings(base: DataFrame, updates: DataFrame) -> DataFrame:
@@ -276,3 +281,31 @@ def merge_ratings(base: DataFrame, updates: DataFrame) -> DataFrame:
         F.when(updated, F.col("u_votes")).otherwise(F.col("numVotes")).alias("numVotes"),
         F.when(updated, F.lit("delivery")).otherwise(F.lit("base")).alias("source"),
     )
+
+
+def register_tables(spark: SparkSession, lake: Lake) -> dict[str, list[str]]:
+    """Give the streams' tables names in the namespace ``deliveries``; returns each one's columns.
+
+    The names are the sources', ``rejects`` and ``latest_ratings``.  Tables are
+    declared over the folders that the streams write to, also before the first
+    row arrives.  Call this again after later batches, or refresh the tables, to
+    see the new rows in a session that has read them before.
+    """
+    ensure_namespace(spark, lake, DELIVERIES)
+    strings = {t: T.StructType([T.StructField(c, T.StringType()) for c in cols]) for t, cols in SOURCE_COLUMNS.items()}
+    folders = {t: (schema, delivered_table_path(lake, t)) for t, schema in strings.items()}
+    folders["rejects"] = T.StructType(REJECTS_SCHEMA.fields[:-1]), lake.path("bronze", "delivered_rejects")
+    folders["rating_lines"] = LATEST_SCHEMA, rating_lines_path(lake)
+    for name, (schema, path) in folders.items():
+        table = lake.qualified(DELIVERIES, name)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+                  f"OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {lake.qualified(DELIVERIES, "latest_ratings")} AS
+        SELECT tconst, best.averageRating, best.numVotes, best.received_at FROM (
+            SELECT tconst, max_by(struct(averageRating, numVotes, received_at), struct(received_at, path, line_no)) AS best
+            FROM {lake.qualified(DELIVERIES, "rating_lines")} GROUP BY tconst)""")
+    names = [*strings, "rejects", "latest_ratings"]
+    return {name: spark.table(lake.qualified(DELIVERIES, name)).columns for name in names}
