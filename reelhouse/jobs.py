@@ -36,9 +36,9 @@ def silver_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {t: silver.silver_table(t, df) for t, df in bronze_tables(spark, root).items()}
 
 
-def gold_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The gold tables over the sources (value dimensions are materialized)."""
-    return gold.gold_tables(silver_tables(spark, root))
+def gold_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
+    """The named gold tables over the sources."""
+    return gold.gold_tables(silver_tables(spark, root), names)
 
 
 def _lake(spark: SparkSession, root: str) -> Lake:
@@ -96,22 +96,7 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 def _gold_job(table: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        s = silver_tables(spark, root)
-        builders = {
-            "dim_titles": lambda: gold.dim_titles(s["title_basics"]),
-            "dim_genres": lambda: gold.dim_genres(s["title_basics"]),
-            "dim_peoples": lambda: gold.dim_peoples(s["name_basics"]),
-            "dim_professions": lambda: gold.dim_professions(s["name_basics"]),
-            "fact_people_related": lambda: gold.fact_people_related(
-                s["name_basics"], gold.dim_professions(s["name_basics"])
-            ),
-            "fact_title_related": lambda: gold.fact_title_related(
-                s["title_basics"], gold.dim_genres(s["title_basics"]), s["title_ratings"]
-            ),
-            "title_akas": lambda: s["title_akas"],
-            "title_principals": lambda: s["title_principals"],
-        }
-        return _written(spark, _lake(spark, root), "gold", table, builders[table]())
+        return _written(spark, _lake(spark, root), "gold", table, gold_tables(spark, root, table)[table])
 
     job.__name__ = f"gold_{table}"
     job.__doc__ = f"Build the gold {table} table from the sources and write it."
@@ -131,7 +116,7 @@ gold_title_principals = _gold_job("title_principals")
 def gold_fact_final(spark: SparkSession, root: str) -> DataFrame:
     """Build the wide fact and store it partitioned by titleType, startYear."""
     lake = _lake(spark, root)
-    gold.write_fact_final(gold_tables(spark, root)["fact_final"], lake)
+    gold.write_fact_final(gold_tables(spark, root, "fact_final")["fact_final"], lake)
     return gold.read_fact_final(spark, lake)
 
 
@@ -153,7 +138,7 @@ def fact_final_partition_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def _serve_job(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
         spec = SERVING_SPECS[name]
-        g = gold_tables(spark, root)
+        g = gold_tables(spark, root, spec.source)
         published = serving.publish_table(g[spec.source], spec, _lake(spark, root))
         return published.select(*[f.name for f in spec.schema.fields])
 
@@ -192,7 +177,7 @@ def conform_serving_schema(spark: SparkSession, root: str) -> DataFrame:
 def filter_scan_fact(spark: SparkSession, root: str) -> DataFrame:
     """Well-rated movies of the 2000s from the served wide fact, pruning partitions."""
     lake = _lake(spark, root)
-    serving.publish_tables(spark, lake, {"fact_final": gold_tables(spark, root)["fact_final"]})
+    serving.publish_tables(spark, lake, gold_tables(spark, root, "fact_final"))
     return scans.filter_scan(
         serving.read_serving(spark, lake, "fact_final"),
         scans.well_rated_2000s_movies(),
@@ -335,8 +320,9 @@ def rating_summary_by_genre(spark: SparkSession, root: str) -> DataFrame:
 def rating_summary_by_profession(spark: SparkSession, root: str) -> DataFrame:
     """People, titles, votes and weighted rating per profession."""
     s = silver_tables(spark, root)
-    g = gold.gold_tables(s)
-    return analytics.rating_summary_by_profession(g["fact_final"], g["dim_professions"])
+    g = gold.gold_tables(s, ["dim_professions", "fact_people_related"])
+    return analytics.rating_summary_by_profession(
+        g["fact_people_related"], gold.rated_title_versions(s["title_basics"], s["title_ratings"]), g["dim_professions"])
 
 
 def rating_summary_by_type_year(spark: SparkSession, root: str) -> DataFrame:
@@ -377,7 +363,7 @@ def top_people_by_credits(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_final_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Each wide-fact title's rows explained by bridge, people and title rows."""
-    g = gold_tables(spark, root)
+    g = gold_tables(spark, root, "fact_final", "fact_title_related", "fact_people_related", "dim_titles")
     return analytics.fact_final_fanout(
         g["fact_final"], g["fact_title_related"], g["fact_people_related"], g["dim_titles"]
     )
@@ -440,7 +426,7 @@ def known_for_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_people_per_genre(spark: SparkSession, root: str) -> DataFrame:
     """Rows and estimated distinct people per genre of the wide fact (HyperLogLog++)."""
-    g = gold_tables(spark, root)
+    g = gold_tables(spark, root, "fact_final", "dim_genres")
     fact = g["fact_final"].where(F.col("genre_id").isNotNull() & F.col("nconst").isNotNull())
     named = fact.join(broadcast_if_small(g["dim_genres"]), "genre_id")
     return named.groupBy("genre").agg(
@@ -595,8 +581,7 @@ EXTERNAL_TABLES = ("dim_genres", "dim_peoples", "dim_professions", "dim_titles",
 def load_external_serving_check(spark: SparkSession, root: str) -> DataFrame:
     """Publish five serving tables, load them into the target catalog and report what it then holds."""
     lake = _lake(spark, root)
-    built = gold_tables(spark, root)
-    serving.publish_tables(spark, lake, {t: built[t] for t in EXTERNAL_TABLES})
+    serving.publish_tables(spark, lake, gold_tables(spark, root, *EXTERNAL_TABLES))
     target = external.target_namespace(spark, lake)
     external.load_serving_tables({t: serving.read_serving(spark, lake, t) for t in EXTERNAL_TABLES}, target)
     return external.column_report({t: spark.table(f"{target}.{t}") for t in EXTERNAL_TABLES})

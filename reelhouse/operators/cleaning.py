@@ -146,6 +146,17 @@ def split_invalid(
     return valid, rejected
 
 
+def _ranked(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> dict[str, str]:
+    """The columns that choose a key's row, most important first, with their fields' names."""
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
+    return {c: f"k{i}" for i, c in enumerate([*order_by, *rest])}
+
+
+def _unpacked(best: DataFrame, columns: Sequence[str], ranked: Mapping[str, str]) -> DataFrame:
+    """The chosen rows: every other column's value is taken from the field that ranked it."""
+    return best.select(*[F.col(f"_best.{ranked[c]}.v").alias(c) if c in ranked else F.col(f"`{c}`") for c in columns])
+
+
 def deduplicate(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
     """One row per key: the first row in ascending order of ``order_by``, then of the
     remaining non-key columns in stored order, NULL after every value.
@@ -156,28 +167,20 @@ def deduplicate(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()
     third of all rows is reduced before the shuffle instead of being sorted in
     one task.
     """
-    rest = [c for c in df.columns if c not in keys and c not in order_by]
-    parts = [nulls_last_key(F.col(f"`{c}`")).alias(f"k{i}") for i, c in enumerate([*order_by, *rest])]
-    payload = F.struct(*parts, *[F.col(f"`{c}`").alias(f"c_{c}") for c in df.columns if c not in keys])
-    best = df.groupBy(*keys).agg(F.min(payload).alias("_best"))
-    return best.select(
-        *[F.col(f"`{c}`") if c in keys else F.col(f"_best.c_{c}").alias(c) for c in df.columns]
-    )
+    ranked = _ranked(df, keys, order_by)
+    best = df.groupBy(*keys).agg(F.min(F.struct(*[
+        nulls_last_key(F.col(f"`{c}`")).alias(k) for c, k in ranked.items()])).alias("_best"))
+    return _unpacked(best, df.columns, ranked)
 
 
 def deduplicate_max(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per key: the row with the largest values of ``order_by`` (NULL smallest),
     remaining ties broken by the largest values of the other columns."""
-    rest = [c for c in df.columns if c not in keys and c not in order_by]
-    parts = [
-        F.struct(F.col(f"`{c}`").isNotNull().alias("p"), F.col(f"`{c}`").alias("v")).alias(f"k{i}")
-        for i, c in enumerate(list(order_by) + rest)
-    ]
-    payload = F.struct(*parts, *[F.col(f"`{c}`").alias(f"c_{c}") for c in df.columns if c not in keys])
-    best = df.groupBy(*keys).agg(F.max(payload).alias("_best"))
-    return best.select(
-        *[F.col(f"`{c}`") if c in keys else F.col(f"_best.c_{c}").alias(c) for c in df.columns]
-    )
+    ranked = _ranked(df, keys, order_by)
+    best = df.groupBy(*keys).agg(F.max(F.struct(*[
+        F.struct(F.col(f"`{c}`").isNotNull().alias("p"), F.col(f"`{c}`").alias("v")).alias(k)
+        for c, k in ranked.items()])).alias("_best"))
+    return _unpacked(best, df.columns, ranked)
 
 
 def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:

@@ -61,18 +61,23 @@ def rating_summary_by_genre(title_fact: DataFrame, genres: DataFrame) -> DataFra
     return rating_summary(named, ["genre"])
 
 
-def rating_summary_by_profession(fact: DataFrame, professions: DataFrame) -> DataFrame:
-    """Per profession: distinct people, titles, votes and weighted rating.
+def rating_summary_by_profession(people: DataFrame, rated: DataFrame, professions: DataFrame) -> DataFrame:
+    """Per profession: distinct people, titles, votes and weighted rating of the titles they are known for.
 
-    Votes and ratings count each title once per profession.
+    ``people`` is the bridge from people to titles, ``rated`` has every title
+    with genres and its ratings.  Votes and ratings count each title once per
+    profession, so the bridge is reduced to distinct pairs before each join and
+    a popular title doesn't multiply rows.
     """
-    named = fact.where(F.col("profession_id").isNotNull()).join(
+    named = people.where(F.col("profession_id").isNotNull()).join(
         broadcast_if_small(professions.select("profession_id", "profession")), "profession_id"
-    )
-    summary = rating_summary(named, ["profession"])
-    people = named.select("profession", "nconst").where(F.col("nconst").isNotNull()).distinct()
-    people = people.groupBy("profession").agg(F.count("*").alias("people"))
-    return summary.join(people, "profession", "left").select(
+    ).select("profession", "nconst", F.col("people_known_for_title").alias("tconst"))
+    summary = rating_summary(
+        named.select("profession", "tconst").distinct().join(
+            rated.select("tconst", "averageRating", "numVotes").distinct(), "tconst"), ["profession"])
+    known = named.join(rated.select("tconst").distinct(), "tconst", "left_semi")
+    count = known.select("profession", "nconst").distinct().groupBy("profession").agg(F.count("nconst").alias("people"))
+    return summary.join(count, "profession", "left").select(
         "profession", F.coalesce("people", F.lit(0)).cast("long").alias("people"),
         "titles", "votes", "weighted_rating",
     )

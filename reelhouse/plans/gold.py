@@ -7,7 +7,7 @@ run, so dimensions and facts are always built together.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from reelhouse.operators.modeling import (
 )
 from reelhouse.operators.skew import skew_safe_left_join
 from reelhouse.schemas import FACT_FINAL_PARTITIONS, GOLD_SCHEMAS
+from reelhouse.session import materialize
 from reelhouse.sources.catalog import (
     Lake,
     promote_table,
@@ -136,26 +137,40 @@ def fact_final(people_fact: DataFrame, title_fact: DataFrame, titles_dim: DataFr
     return joined.select(*FACT_FINAL_COLUMNS)
 
 
-def gold_tables(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """All gold tables as lazy plans over the silver tables (value dimensions are
-    materialized while keys are assigned)."""
-    titles, names = silver["title_basics"], silver["name_basics"]
-    genres = dim_genres(titles)
-    professions = dim_professions(names)
-    people = fact_people_related(names, professions)
-    title_rel = fact_title_related(titles, genres, silver["title_ratings"])
-    d_titles = dim_titles(titles)
-    return {
-        "dim_titles": d_titles,
-        "dim_genres": genres,
-        "dim_peoples": dim_peoples(names),
-        "dim_professions": professions,
-        "fact_people_related": people,
-        "fact_title_related": title_rel,
-        "fact_final": fact_final(people, title_rel, d_titles),
-        "title_akas": silver["title_akas"],
-        "title_principals": silver["title_principals"],
+def gold_tables(silver: Mapping[str, DataFrame], names: Iterable[str] = tuple(GOLD_SCHEMAS)) -> dict[str, DataFrame]:
+    """The gold tables ``names`` over the silver tables; only these and what they need are planned.
+
+    Value dimensions are stored while their keys are assigned.  The wide fact
+    reads each bridge several times, so both are stored before it.
+    """
+    titles, people = silver["title_basics"], silver["name_basics"]
+    built: dict[str, DataFrame] = {}
+
+    def table(name: str) -> DataFrame:
+        if name not in built:
+            built[name] = plans[name]()
+        return built[name]
+
+    def stored(name: str) -> DataFrame:
+        built[name] = materialize(table(name))
+        return built[name]
+
+    plans = {
+        "dim_titles": lambda: dim_titles(titles),
+        "dim_genres": lambda: dim_genres(titles),
+        "dim_peoples": lambda: dim_peoples(people),
+        "dim_professions": lambda: dim_professions(people),
+        "fact_people_related": lambda: fact_people_related(people, table("dim_professions")),
+        "fact_title_related": lambda: fact_title_related(titles, table("dim_genres"), silver["title_ratings"]),
+        "fact_final": lambda: fact_final(
+            stored("fact_people_related"), stored("fact_title_related"), table("dim_titles")),
+        "title_akas": lambda: silver["title_akas"],
+        "title_principals": lambda: silver["title_principals"],
     }
+    # The wide fact comes first, so that bridges asked for beside it are the stored ones.
+    for name in sorted(names, key=lambda n: n != "fact_final"):
+        table(name)
+    return {name: built[name] for name in names}
 
 
 def write_fact_final(df: DataFrame, lake: Lake) -> dict:

@@ -12,7 +12,7 @@ from reelhouse.plans import quality
 
 
 def test_distinct_people_estimates_within_five_percent(spark, small_dir):
-    g = jobs.gold_tables(spark, small_dir)
+    g = jobs.gold_tables(spark, small_dir, "fact_final", "dim_genres")
     fact = g["fact_final"].where(F.col("genre_id").isNotNull() & F.col("nconst").isNotNull())
     exact = {
         r.genre: (r.rows, r.people)

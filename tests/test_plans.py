@@ -49,3 +49,10 @@ def test_filter_scan_prunes_partitions_and_pushes_filters(spark, small_dir):
     files_read = fact.where(well_rated_2000s_movies()).select(F.input_file_name()).distinct().count()
     assert files_read < files_all
     assert os.path.isdir(small_dir)
+
+
+def test_wide_fact_reads_stored_bridges(spark, small_dir):
+    plan = _plan(jobs.gold_tables(spark, small_dir, "fact_final")["fact_final"])
+    # The join reads each bridge several times; neither is built from its sources again.
+    assert "averageRating:float" in plan and "people_known_for_title:string" in plan
+    assert "averageRating:string" not in plan and "knownForTitles:string" not in plan
