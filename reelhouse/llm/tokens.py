@@ -17,6 +17,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,15 +28,17 @@ from reelhouse.session import materialize, stage_folder
 
 END = 2
 SHARD_TOKENS = 1 << 21
-MOST_PIECES = 1_000_000
+# Words that an encoder keeps, about 40 bytes each, before it starts anew.
+MOST_WORDS = 2_000_000
 
-_TWO_SPACES = r"[\s\x85]{2}"
+# All characters of Unicode's white space, and the four ASCII separators.
+_TWO_SPACES = (r"[\t-\r\x1c-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]{2}")
 
 SCHEMA = "part int, before bigint, doc_ids array<bigint>, lengths array<bigint>, matrix binary"
 
 
 class Encoder:
-    """Encodes texts word by word with a byte-level tokenizer and keeps the ids of words that it has met.
+    """Encodes batches of texts with a byte-level tokenizer, and keeps the ids of words that it has met.
 
     Such a tokenizer joins no characters across a space between two visible
     characters, so words have ids of their own there.  Texts with white space
@@ -45,55 +48,82 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.in_one_piece = re.compile("|".join([_TWO_SPACES, *map(re.escape, special)]))
+        self.in_one_piece = "|".join([_TWO_SPACES, *map(re.escape, special)])
         vocabulary = self.tokenizer.get_vocab()
         self.bits = max(*vocabulary.values(), END).bit_length()
         self.kind = np.uint16 if self.bits <= 16 else np.uint32
         # Each character of a byte-level token stands for one byte.
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self.known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.string()), np.empty(0, self.kind)
+        self.starts = self.ends = np.empty(0, np.int64)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, each with its space or line break, as one text and cut the ids apart."""
-        spaced = [w if w.startswith("\n") else " " + w for w in words]
-        # A word that is empty or a lone line break would meet the next one's white space.
-        alone = [len(s) == 1 for s in spaced]
-        for word, piece in ((w, s) for w, s, a in zip(words, spaced, alone) if a):
-            self.known[word] = self._ids(piece).tobytes()
-        words = [w for w, a in zip(words, alone) if not a]
-        spaced = [s for s, a in zip(spaced, alone) if not a]
-        ids = self._ids("".join(spaced))
-        ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(s.encode()) for s in spaced])) + 1
-        data, size = ids.tobytes(), ids.itemsize
-        start = 0
-        for word, end in zip(words, (ends * size).tolist()):
-            self.known[word] = data[start:end]
-            start = end
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text with the end id, as little-endian numbers of ``kind``."""
-        lines = ["\n" + (t or "") for t in texts]
-        # A line break stays with the word after it; the first one is taken off again.
-        words = [None if self.in_one_piece.search(t) else t.replace("\n", " \n").split(" ")[1:] for t in lines]
-        if len(self.known) > MOST_PIECES:
-            self.known.clear()
-        new = set().union(*filter(None, words)) - self.known.keys()
-        if new:
-            self._learn(list(new))
-        end, first = np.array([END], self.kind).tobytes(), len(self._ids("\n").tobytes())
-        return [
-            (self._ids(text[1:]).tobytes() if w is None else b"".join(map(self.known.__getitem__, w))[first:]) + end
-            for text, w in zip(lines, words)
-        ]
+    def _pieces(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all distinct ``words``, each with its space or line break, and where each word's start and end."""
+        pieces = pc.if_else(pc.starts_with(words, "\n"), words, pc.binary_join_element_wise(" ", words, ""))
+        sizes = pc.binary_length(pieces).to_numpy(zero_copy_only=False)
+        # A lone space or line break would meet the next word's white space, so its id is put at the end.
+        alone = sizes == 1
+        ids = self._ids("".join(pieces.filter(pa.array(~alone)).to_pylist()))
+        ends = np.zeros(len(sizes), np.int64)
+        ends[~alone] = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum(sizes[~alone])) + 1
+        starts = np.zeros(len(sizes), np.int64)
+        starts[~alone] = np.r_[0, ends[~alone]][:-1]
+        for at in np.flatnonzero(alone):
+            starts[at], ids = len(ids), np.append(ids, self._ids(pieces[int(at)].as_py()))
+            ends[at] = len(ids)
+        return ids, starts, ends
+
+    def _known(self, words: pa.Array) -> np.ndarray:
+        """Where all distinct ``words`` stand among the known ones, after new ones are learned."""
+        at = pc.index_in(words, self.words)
+        if at.null_count:
+            if len(self.words) + at.null_count > MOST_WORDS:
+                self._forget()
+                at = pc.index_in(words, self.words)
+            new = words.filter(at.is_null())
+            ids, starts, ends = self._pieces(new)
+            self.words = pa.concat_arrays([self.words, new])
+            self.starts = np.append(self.starts, starts + len(self.ids))
+            self.ends = np.append(self.ends, ends + len(self.ids))
+            self.ids = np.append(self.ids, ids)
+            at = pc.index_in(words, self.words)
+        return at.to_numpy()
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text (NULL: empty) with the end id."""
+        texts = pc.fill_null(texts, "")
+        lines = pc.binary_join_element_wise("\n", texts, "")
+        whole = pc.match_substring_regex(lines, self.in_one_piece)
+        # A line break stays with the word after it.
+        lines = pc.split_pattern(pc.replace_substring(pc.if_else(whole, "\n", lines), "\n", " \n"), " ")
+        words = lines.flatten().dictionary_encode()
+        word = self._known(words.dictionary)[words.indices.to_numpy()]
+        # Each text starts with the empty word before its first line break, which has no ids.
+        first = lines.offsets.to_numpy()[:-1] - lines.offsets[0].as_py()
+        sizes = (self.ends - self.starts)[word]
+        sizes[first] = 0
+        upto = np.cumsum(sizes)
+        tokens = self.ids[np.repeat(self.starts[word] - upto + sizes, sizes) + np.arange(upto[-1] if len(upto) else 0)]
+        # The added line break of each text gives its place to the end id of the text before.
+        begin = upto[first]
+        tokens[begin] = END
+        tokens = np.append(tokens[1:], self.kind(END))
+        found = np.split(tokens, begin[1:]) if len(texts) else []
+        for at in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            found[at] = np.append(self._ids(texts[int(at)].as_py()), self.kind(END))
+        return found
 
 
 @lru_cache(maxsize=1)
 def encoder_of(definition: str) -> Encoder:
-    """The encoder of a tokenizer; a Python worker keeps it, with the words it knows, for its next tasks."""
+    """The encoder of a tokenizer; a Python worker keeps it for its next tasks."""
     return Encoder(definition)
 
 
@@ -111,26 +141,23 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, doc_id: str =
         ids, coded, held, before = [], [], 0, 0
 
         def shard() -> pa.RecordBatch:
-            tokens = np.frombuffer(b"".join(coded), encoder.kind)
-            size = encoder.kind().itemsize
+            tokens = np.concatenate(coded)
             return pa.RecordBatch.from_arrays([
                 pa.array([part], pa.int32()), pa.array([before], pa.int64()),
                 pa.array([ids], pa.list_(pa.int64())),
-                pa.array([[len(c) // size for c in coded]], pa.list_(pa.int64())),
+                pa.array([[len(c) for c in coded]], pa.list_(pa.int64())),
                 pa.array([WaveletMatrix.of(tokens, encoder.bits).to_bytes()], pa.binary()),
             ], ["part", "before", "doc_ids", "lengths", "matrix"])
 
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                rows = batch.slice(start, 256)
-                for i, c in zip(rows["id"].to_pylist(), encoder.encode(rows["text"].to_pylist())):
-                    ids.append(i)
-                    coded.append(c)
-                    held += len(c) // encoder.kind().itemsize
-                    if held >= SHARD_TOKENS:
-                        yield shard()
-                        before += held
-                        ids, coded, held = [], [], 0
+            for i, c in zip(batch["id"].to_pylist(), encoder.encode(batch["text"])):
+                ids.append(i)
+                coded.append(c)
+                held += len(c)
+                if held >= SHARD_TOKENS:
+                    yield shard()
+                    before += held
+                    ids, coded, held = [], [], 0
         if ids:
             yield shard()
 

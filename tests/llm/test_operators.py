@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -216,9 +217,9 @@ def test_words_are_encoded_as_in_their_text():
     plain = Tokenizer.from_file(jobs.tokenizer_file())
     odd = ["", " a", "a ", "\n", "\na", "a\n", "a  b", "a\n\nb", "a\n b", "a \nb", "\ta\tb", "don't 's", "x\xa0 y", "a\r\nb",
            "  ", "a\x1cb", "<|endoftext|> d", "hello <|endoftext|> world", "x<|endoftext|>", "12 345.67 $$ ab", "中文 字"]
-    for text, ids in zip(odd, encoder.encode(odd)):
+    for text, ids in zip(odd, encoder.encode(pa.array(odd)), strict=True):
         expected = plain.encode(text, add_special_tokens=False).ids + [tokens.END]
-        assert np.frombuffer(ids, encoder.kind).tolist() == expected, repr(text)
+        assert ids.tolist() == expected, repr(text)
 
 
 def test_wavelet_matrix_access_rank_select():
