@@ -18,10 +18,10 @@ from reelhouse.operators.layout import cluster_rows as _cluster_rows
 from reelhouse.operators.modeling import broadcast_if_small, explode_list
 from reelhouse.plans import analytics, bronze, details, gold, history, quality, scans, serving, silver
 from reelhouse.plans.refresh import refresh_layers as _refresh_layers
-from reelhouse.schemas import DETAIL_COLUMNS, SERVING_SPECS, SOURCE_TABLES
+from reelhouse.schemas import DETAIL_COLUMNS, GOLD_SCHEMAS, SERVING_SPECS, SOURCE_TABLES
 from reelhouse.sources import catalog, deliveries, external
 from reelhouse.sources.catalog import Lake, read_layer_table, write_layer_table
-from reelhouse.sources.film import read_deliveries, read_source
+from reelhouse.sources.film import read_deliveries, read_source, source_versions
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -174,10 +174,19 @@ def conform_serving_schema(spark: SparkSession, root: str) -> DataFrame:
     return serving.conform_for_serving(silver_tables(spark, root)["title_basics"], spec)
 
 
+FACT_SOURCES = ("title_basics", "title_ratings", "name_basics")
+
+
 def filter_scan_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Well-rated movies of the 2000s from the served wide fact, pruning partitions."""
+    """Well-rated movies of the 2000s from the served wide fact, pruning partitions.
+
+    The fact is published first if it is missing or its sources have changed.
+    """
     lake = _lake(spark, root)
-    serving.publish_tables(spark, lake, gold_tables(spark, root, "fact_final"))
+    versions = source_versions(spark, root, FACT_SOURCES)
+    if not catalog.built_from(spark, lake, "serving", ["fact_final"], versions):
+        serving.publish_tables(spark, lake, gold_tables(spark, root, "fact_final"))
+        catalog.record_sources(spark, lake, "serving", ["fact_final"], versions)
     return scans.filter_scan(
         serving.read_serving(spark, lake, "fact_final"),
         scans.well_rated_2000s_movies(),
@@ -207,16 +216,19 @@ DEFAULT_LAYER_SQL = (
 
 def query_layer(spark: SparkSession, root: str, sql: str = DEFAULT_LAYER_SQL,
                 layer: str = "silver") -> DataFrame:
-    """Run SQL against one stored layer (built first), resolving names in its namespace."""
+    """Run SQL against one stored layer, resolving names in its namespace.
+
+    The layer is loaded first if a table is missing or the sources have changed.
+    """
     lake = _lake(spark, root)
-    if layer == "bronze":
-        bronze_load(spark, root)
-    elif layer == "silver":
-        silver_load(spark, root)
-    elif layer == "gold":
-        gold_load(spark, root)
-    else:
-        serving_load(spark, root)
+    load, tables = {
+        "bronze": (bronze_load, SOURCE_TABLES), "silver": (silver_load, SOURCE_TABLES),
+        "gold": (gold_load, GOLD_SCHEMAS), "serving": (serving_load, SERVING_SPECS),
+    }[layer]
+    versions = source_versions(spark, root, SOURCE_TABLES)
+    if not catalog.built_from(spark, lake, layer, tables, versions):
+        load(spark, root)
+        catalog.record_sources(spark, lake, layer, tables, versions)
     return catalog.query_layer(spark, lake.namespace(layer), sql)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -159,13 +159,31 @@ def check_schema(df: DataFrame, schema: T.StructType, what: str) -> None:
         raise ValueError(f"{what}: schema {got} does not match the declared {want}")
 
 
+def _properties(spark: SparkSession, table: str) -> dict[str, str]:
+    if not spark.catalog.tableExists(table):
+        return {}
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+
+
 def _slot_of(spark: SparkSession, view: str) -> str | None:
-    if not spark.catalog.tableExists(view):
-        return None
-    for row in spark.sql(f"SHOW TBLPROPERTIES {view}").collect():
-        if row["key"] == "reelhouse.slot":
-            return row["value"]
-    return None
+    return _properties(spark, view).get("reelhouse.slot")
+
+
+def record_sources(spark: SparkSession, lake: Lake, layer: str, names: Iterable[str], versions: Mapping[str, str]) -> None:
+    """Note at tables of a layer which versions of their sources they were built from.
+
+    Replacing a table or a published view drops its notes, so they never outlive its rows.
+    """
+    notes = ", ".join(f"'reelhouse.source.{source}' = '{version}'" for source, version in versions.items())
+    for table in (lake.qualified(layer, name) for name in names):
+        kind = "VIEW" if _slot_of(spark, table) else "TABLE"
+        spark.sql(f"ALTER {kind} {table} SET TBLPROPERTIES ({notes})")
+
+
+def built_from(spark: SparkSession, lake: Lake, layer: str, names: Iterable[str], versions: Mapping[str, str]) -> bool:
+    """Whether all tables ``names`` exist and were built from these versions of the sources."""
+    notes = {f"reelhouse.source.{source}": version for source, version in versions.items()}
+    return all(notes.items() <= _properties(spark, lake.qualified(layer, name)).items() for name in names)
 
 
 def stage_slot(
