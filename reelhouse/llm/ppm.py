@@ -1,21 +1,25 @@
 """Language-model score of every document by prediction by partial matching.
 
 The model is a trie of byte contexts: how often each byte followed each context
-of two to four bytes in the training documents.  A byte is predicted from the
+of up to four bytes in the training documents.  A byte is predicted from the
 longest context; if it never followed that, the model escapes to the next
 shorter one, where the bytes that the longer one knows are excluded, and at last
-to equal chances for all bytes not yet excluded.  The escape chance of a context
-is the number of its distinct followers over that number plus its count.
+to equal chances for all bytes that never stand in training.  The escape chance
+of a context is the number of its distinct followers over that number plus its
+count.
 
 Counts and scores are worked out where the contexts' last two bytes are dealt,
 and each chunk of documents gets back the scores of just the byte strings that
-it holds.  The model is never gathered in one place, so it may grow with the
-corpus.  A unigram word model is scored along the way as a base line.
+it holds.  Only the counts of contexts of one byte and none, at most 65,536
+numbers, are sent to every task; the rest of the model is never gathered in one
+place, so it may grow with the corpus.  A unigram word model is scored along the
+way as a base line.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm.chunks import PACKED, in_chunks, mixed, packed, per_bucket, per_chunk, table
 from reelhouse.session import materialize
 
-ORDERS = (4, 3, 2)
+ORDERS = (4, 3, 2, 1, 0)
 FOLDS, HELD_OUT = 7, 2
 # Documents whose bytes are sorted at once: their number must fit in 24 bits.
 SLICE_BYTES = 4 << 20
@@ -40,18 +44,43 @@ def is_held_out(doc_id: int | None) -> bool:
     return doc_id is not None and zlib.crc32(str(doc_id).encode()) % FOLDS == HELD_OUT
 
 
-def log_chances(strings: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def pair_counts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> np.ndarray:
+    """How often each byte (column) follows each byte (row) in the training documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            for s in _slices(texts := [t for i, t in zip(*_texts(batch)) if not is_held_out(i)]):
+                data = np.frombuffer(b"\0" + b"".join(t + b"\0" for t in texts[s]), np.uint8).astype(np.uint16)
+                total += np.bincount(data[:-1] << 8 | data[1:], minlength=1 << 16)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
+
+    # At most one row per pair of bytes.
+    rows = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+            .mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).collect())
+    pairs = np.zeros(1 << 16)
+    pairs[[r["pair"] for r in rows]] = [r["n"] for r in rows]
+    return pairs.reshape(256, 256)
+
+
+def log_chances(strings: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """log10 of the chance of each string's last byte after the bytes before it.
 
     ``strings`` are distinct, sorted numbers of ORDERS[0] + 1 bytes; ``counts``
     says how often each stands in training, 0 for those to be scored only.
-    Strings with a context in common must come together in one call.
+    Strings with two bytes of context in common must come together in one call.
+    ``pairs`` has the counts for shorter contexts, as from :func:`pair_counts`.
     """
     chance, open_ = np.zeros(len(strings)), np.ones(len(strings), bool)
     longer = None
     for order in ORDERS:
-        ends, at = np.unique(strings & np.uint64((1 << 8 * (order + 1)) - 1), return_inverse=True)
-        count = np.bincount(at, counts, len(ends))
+        at = strings & np.uint64((1 << 8 * (order + 1)) - 1)
+        if order > 1:
+            ends, at = np.unique(at, return_inverse=True)
+            count = np.bincount(at, counts, len(ends))
+        else:
+            ends, count = np.arange(256 ** (order + 1), dtype=np.uint64), pairs.ravel() if order else pairs.sum(0)
         contexts, context = np.unique(ends >> np.uint64(8), return_inverse=True)
         total = np.bincount(context, count, len(contexts))
         kinds = np.bincount(context, count > 0, len(contexts))
@@ -110,7 +139,7 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return distinct, np.bincount(at, counts, len(distinct))
 
 
-def _texts(part: pa.Table) -> tuple[list, list[bytes]]:
+def _texts(part: pa.Table | pa.RecordBatch) -> tuple[list, list[bytes]]:
     return part["id"].to_pylist(), [(t or "").encode("utf-8", "surrogatepass") for t in part["text"].to_pylist()]
 
 
@@ -126,6 +155,7 @@ def scored(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
     not learned from.  NULL is an empty text, of which only the end is scored.
     """
     dealt, buckets = in_chunks(docs, doc_id, text)
+    pairs = pair_counts(docs, doc_id, text)
 
     def bucket(keys: np.ndarray, kind: int) -> np.ndarray:
         # Contexts with the same last two bytes meet in one bucket.
@@ -154,7 +184,7 @@ def scored(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
             if not keys:
                 continue
             distinct, total = _summed(keys, [np.frombuffer(d, np.float64) for d in own["data"].to_pylist()])
-            value = log_chances(distinct, total) if kind else total
+            value = log_chances(distinct, total, pairs) if kind else total
             for chunk, k in zip(own["chunk"].to_pylist(), keys):
                 found.append((chunk, 0, kind, k.tobytes(), value[np.searchsorted(distinct, k)].tobytes()))
             if kind == 0:

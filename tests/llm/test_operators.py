@@ -300,11 +300,38 @@ def test_language_model_scores(docs):
         assert r.score < 0
 
 
+def test_model_scores_equal_a_byte_by_byte_model(docs):
+    texts = {i: bytes(4) + (t or "").encode() + b"\0" for i, t, *_ in ROWS}
+    follows = {}
+    for i, text in texts.items():
+        if zlib.crc32(str(i).encode()) % 7 != 2:
+            for at in range(4, len(text)):
+                for order in range(5):
+                    follows.setdefault(text[at - order:at], Counter())[text[at]] += 1
+
+    def chance(text, at):
+        product, excluded = 1.0, set()
+        for order in range(4, -1, -1):
+            left = {b: n for b, n in follows.get(text[at - order:at], {}).items() if b not in excluded}
+            if left:
+                both = sum(left.values()) + len(left)
+                if text[at] in left:
+                    return product * left[text[at]] / both
+                product *= len(left) / both
+                excluded |= left.keys()
+        return product / (256 - len(excluded))
+
+    for i, r in _by_id(ppm.scored(docs)).items():
+        assert r.score == pytest.approx(sum(math.log10(chance(texts[i], at)) for at in range(4, len(texts[i])))), i
+
+
 def test_chances_of_all_bytes_add_up_to_one():
     training = [random.Random(i).choices(range(97, 101), k=50) for i in range(20)]
     strings, _, often = ppm._strings([bytes(t) for t in training])
+    pairs = np.zeros((256, 256))
+    np.add.at(pairs, (strings >> np.uint64(8) & np.uint64(255), strings & np.uint64(255)), often)
     for context in (b"\0\0\0\0", b"abca", b"zabc", b"zzab", b"zzzz"):
         asked = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
         known, counts = ppm._summed([strings, asked], [often, np.zeros(256)])
-        chances = 10 ** ppm.log_chances(known, counts)[np.searchsorted(known, asked)]
+        chances = 10 ** ppm.log_chances(known, counts, pairs)[np.searchsorted(known, asked)]
         assert chances.sum() == pytest.approx(1)
