@@ -131,6 +131,14 @@ def test_centrality_solves_its_equation(spark):
     assert graph.centrality(rows.limit(0), "nconst", "tconst").count() == 0
 
 
+def test_centrality_exchanges_numbers_for_names(spark, monkeypatch):
+    stored, materialize = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda df: stored.append(df.dtypes) or materialize(df))
+    graph.centrality(spark.createDataFrame([("a", "t"), ("b", "t")], "n string, t string"), "n", "t")
+    passes = [columns for columns in stored if "score" in dict(columns)]
+    assert passes and all(kind != "string" for columns in passes for _, kind in columns)
+
+
 HEADER = "\t".join(SOURCE_COLUMNS["title_basics"])
 DAY = [datetime(2025, 1, d) for d in range(1, 9)]
 
