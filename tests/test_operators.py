@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.operators.cleaning import deduplicate, deduplicate_max, split_invalid
@@ -217,3 +218,17 @@ def test_wide_fact_with_a_hot_title_equals_plain_joins(spark):
     ).select(*gold.FACT_FINAL_COLUMNS)
     assert got == Counter(map(tuple, plain.collect()))
     assert sum(n for row, n in got.items() if row[0] == "tt0000042") == 400 * 2
+
+
+def test_distances_leave_reached_groups_out_of_later_steps(spark, monkeypatch):
+    from reelhouse.operators import graph
+
+    # Made-up credits: a crowd around one person, and a chain that starts there.
+    pairs = [("hub", f"t{i}") for i in range(40)] + [(f"p{i}", f"t{i}") for i in range(40)]
+    pairs += [(f"c{i}", f"u{i}") for i in range(6)] + [(f"c{i + 1}", f"u{i}") for i in range(6)] + [("c0", "t0")]
+    stored, materialize = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    df = spark.createDataFrame(pairs, "nconst string, tconst string")
+    dist = {r.nconst: r.distance for r in graph.shortest_distances(df, "nconst", "tconst", "hub").collect()}
+    assert dist == _brute_distances(pairs, "hub")
+    assert stored[1].count() == 12
