@@ -232,3 +232,14 @@ def test_distances_leave_reached_groups_out_of_later_steps(spark, monkeypatch):
     dist = {r.nconst: r.distance for r in graph.shortest_distances(df, "nconst", "tconst", "hub").collect()}
     assert dist == _brute_distances(pairs, "hub")
     assert stored[1].count() == 12
+
+
+def test_pairs_in_small_groups_are_counted_without_looking_them_up(spark, monkeypatch):
+    from reelhouse.operators import overlap
+
+    monkeypatch.setattr(overlap, "_drop_last_groups", lambda *_: pytest.fail("small groups need no prefixes"))
+    rnd = random.Random(7)
+    pairs = sorted({(f"p{rnd.randrange(12)}", f"g{g}") for g in range(60) for _ in range(4)})
+    df = spark.createDataFrame(pairs, "nconst string, tconst string")
+    got = {(r.nconst_a, r.nconst_b): r.shared for r in overlap.pairs_sharing(df, "nconst", "tconst", 3).collect()}
+    assert got == _brute_pairs(pairs, 3)
