@@ -53,3 +53,13 @@ def test_empty_tables(spark):
     day = datetime(2025, 2, 1)
     assert _lists(spark, [("1", "http://bad.example", day)], []) == {"1": []}
     assert _lists(spark, [], [("a", "bad.example", "add", day)]) == {}
+
+
+def test_questions_that_many_captures_ask_are_dealt_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(url_lists, "ROWS_PER_TASK", 3)
+    day = datetime(2025, 2, 1)
+    changes = [("a", "busy.example", "add", day), ("b", "example", "add", day), ("c", "busy.example/x", "add", day)]
+    captures = [(str(i), f"http://{'busy' if i % 3 else 'quiet'}.example/{'x' if i % 2 else 'y'}", day) for i in range(60)]
+    got = _lists(spark, captures, changes)
+    assert got == {i: sorted(["b"] + ["a"] * ("busy" in url) + ["c"] * ("busy" in url and url.endswith("x")))
+                   for i, url, _ in captures}
