@@ -222,6 +222,23 @@ def test_words_are_encoded_as_in_their_text():
         assert ids.tolist() == expected, repr(text)
 
 
+def test_encoder_memory_is_bounded_by_its_slices(monkeypatch):
+    monkeypatch.setattr(tokens, "SLICE_BYTES", 2_000)
+    monkeypatch.setattr(tokens, "MOST_WORDS", 500)
+    with open(jobs.tokenizer_file(), encoding="utf-8") as file:
+        encoder = tokens.Encoder(file.read())
+    plain = Tokenizer.from_file(jobs.tokenizer_file())
+    # Invented texts: common words return after many others, one text is longer than a slice.
+    texts = [None, "", *(f"the word{i} of a{i * i}b\nand  {i}" if i % 9 == 0 else f"the word{i} of a{i * i}b\nand {i}" for i in range(900)),
+             " ".join(f"long{i}" for i in range(400)), "the last of all", None]
+    found, most = [], 0
+    for ids in encoder.encode(pa.array(texts)):
+        found.append(ids.tolist())
+        most = max(most, len(encoder.words))
+    assert found == [plain.encode(t or "", add_special_tokens=False).ids + [tokens.END] for t in texts]
+    assert most <= 500 + 400
+
+
 def test_wavelet_matrix_access_rank_select():
     values = np.random.default_rng(1).integers(0, 40, 1500).astype(np.uint16)
     matrix = WaveletMatrix.from_bytes(WaveletMatrix.of(values, 6).to_bytes())
