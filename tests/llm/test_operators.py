@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -352,3 +353,23 @@ def test_chances_of_all_bytes_add_up_to_one():
         known, counts = ppm._summed([strings, asked], [often, np.zeros(256)])
         chances = 10 ** ppm.log_chances(known, counts, pairs)[np.searchsorted(known, asked)]
         assert chances.sum() == pytest.approx(1)
+
+
+def test_scoring_holds_little_more_than_a_part_of_the_strings(monkeypatch):
+    rng = np.random.default_rng(2)
+    texts = [rng.integers(97, 123, 1 << 16).astype(np.uint8).tobytes() for _ in range(64)]
+    tracemalloc.start()
+    for part in ppm._slices(texts):
+        ppm._strings(texts[part])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100e6
+    strings, _, often = ppm._strings(texts[:2])
+    pairs = rng.integers(1, 9, (256, 256)).astype(float)
+    distinct, counts = ppm._summed([strings], [often * (strings % np.uint64(3) > 0)])
+    whole = ppm.log_chances(distinct, counts, pairs)
+    monkeypatch.setattr(ppm, "PART_STRINGS", 1_000)
+    asked, log_chances = [], ppm.log_chances
+    monkeypatch.setattr(ppm, "log_chances", lambda s, *rest: asked.append(len(s)) or log_chances(s, *rest))
+    assert (ppm.chances_in_parts(distinct, counts, pairs) == whole).all()
+    assert sum(asked) == len(distinct) and max(asked) < 2_000
