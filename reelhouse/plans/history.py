@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.parsing import missing_to_null
+from reelhouse.operators.modeling import MAX_BROADCAST_ROWS
 from reelhouse.plans import refresh
 from reelhouse.plans.silver import typed_column
 from reelhouse.schemas import SOURCE_COLUMNS, source_file_name, source_of_file
+from reelhouse.session import materialize
 from reelhouse.sources.catalog import Lake, read_layer_table, row_count, summary_frame, write_layer_table
 from reelhouse.sources.deliveries import line_reasons
 
@@ -25,15 +27,24 @@ KEYS = {
 ARRIVAL = ("received_at", "path", "line_no")
 
 
-def delivered_rows(deliveries: DataFrame, table: str) -> DataFrame:
-    """The loadable delivered lines of a source in its silver types, with ``received_at, path, line_no``."""
-    lines = line_reasons(deliveries).where(
-        (F.col("source") == source_of_file(source_file_name(table))) & (F.size("reasons") == 0))
+def loadable_lines(deliveries: DataFrame) -> DataFrame:
+    """The delivered lines that break no loading rule: ``received_at, path, line_no, source, text``."""
+    return line_reasons(deliveries).where(F.size("reasons") == 0).select(*ARRIVAL, "source", "text")
+
+
+def typed_rows(lines: DataFrame, table: str) -> DataFrame:
+    """The rows of one source among loadable lines in its silver types, with ``received_at, path, line_no``."""
+    own = lines.where(F.col("source") == source_of_file(source_file_name(table)))
     fields = F.split("text", "\\t", -1)
-    cells = lines.select(*ARRIVAL, *[missing_to_null(fields[i]).alias(c) for i, c in enumerate(SOURCE_COLUMNS[table])])
+    cells = own.select(*ARRIVAL, *[missing_to_null(fields[i]).alias(c) for i, c in enumerate(SOURCE_COLUMNS[table])])
     return cells.select(*ARRIVAL, *[typed_column(table, c, F.col(c)).alias(c) for c in SOURCE_COLUMNS[table]])
 
 
+def delivered_rows(deliveries: DataFrame, table: str) -> DataFrame:
+    """The loadable delivered lines of a source in its silver types, with ``received_at, path, line_no``."""
+    return typed_rows(loadable_lines(deliveries), table)
+
+
 def latest_rows(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The row of each key that was delivered last, without its arrival; rows with a NULL key are left out."""
     rest = [c for c in rows.columns if c not in keys and c not in ARRIVAL]
@@ -42,9 +53,15 @@ def latest_rows(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 
 def merged(stored: DataFrame, updates: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """``stored`` with all rows of a key replaced by its row in ``updates``; new keys are added."""
-    return stored.join(updates.select(*keys), list(keys), "left_anti").select(*stored.columns).union(
-        updates.select(*stored.columns))
+    """``stored`` with all rows of a key replaced by its row in ``updates``; new keys are added.
+
+    ``updates`` is read twice and counted, so it should be stored.  The stored rows
+    are far more: they stay where they are, or at least needn't be sorted.
+    """
+    replaced = updates.select(*keys)
+    small = replaced.count() <= MAX_BROADCAST_ROWS
+    return stored.join(replaced.hint("broadcast" if small else "shuffle_hash"), list(keys), "left_anti").select(
+        *stored.columns).union(updates.select(*stored.columns))
 
 
 def apply_deliveries(spark: SparkSession, lake: Lake, deliveries: DataFrame) -> DataFrame:
@@ -56,8 +73,9 @@ def apply_deliveries(spark: SparkSession, lake: Lake, deliveries: DataFrame) ->
     """
     report = []
     refresh.mark(spark, lake, "silver", False)
+    lines = materialize(loadable_lines(deliveries))
     for table, keys in KEYS.items():
-        updates = latest_rows(delivered_rows(deliveries, table), keys)
+        updates = materialize(latest_rows(typed_rows(lines, table), keys))
         version = f"{table}_{uuid.uuid4().hex}"
         written = write_layer_table(
             merged(read_layer_table(spark, lake, "silver", table), updates, keys), lake, "silver", version,

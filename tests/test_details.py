@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 from datetime import datetime
 
 import numpy as np
@@ -16,6 +17,7 @@ from reelhouse.plans.bronze import bronze_load
 from reelhouse.plans.refresh import is_complete
 from reelhouse.plans.silver import silver_load
 from reelhouse.schemas import GOLD_TABLES, SERVING_SPECS, SOURCE_COLUMNS
+from reelhouse.session import session_settings
 from reelhouse.sources import external
 from reelhouse.sources.catalog import Lake, read_layer_table
 
@@ -186,6 +188,31 @@ def test_deliveries_replace_the_rows_of_their_keys(spark, scratch):
     assert ("serving", "dim_titles", 4) in reports[0] and is_complete(spark, lake, "serving")
 
 
+@pytest.mark.parametrize("most", [history.MAX_BROADCAST_ROWS, 1])
+def test_a_merge_neither_sorts_nor_regroups_many_stored_rows(spark, monkeypatch, most):
+    monkeypatch.setattr(history, "MAX_BROADCAST_ROWS", most)
+    stored = spark.createDataFrame([("a", 1, "old"), ("a", 1, "older"), ("a", 2, "kept"), ("b", None, "kept")] * 2, "k string, n int, v string")
+    updates = spark.createDataFrame([("a", 1, "new"), ("c", 1, "new")], stored.schema)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):  # as if both sides were large
+        got = history.merged(stored, updates, ("k", "n"))
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert Counter(map(tuple, got.collect())) == {
+            ("a", 2, "kept"): 2, ("b", None, "kept"): 2, ("a", 1, "new"): 1, ("c", 1, "new"): 1}
+    assert "SortMergeJoin" not in plan and ("hashpartitioning" in plan) == (most == 1)
+
+
+def test_deliveries_are_parsed_once_for_all_tables(spark, scratch, monkeypatch):
+    lake = Lake(os.path.join(scratch, "parse-lake"), "parse_")
+    bronze_load(spark, {t: spark.createDataFrame([], ", ".join(f"`{c}` string" for c in cols)) for t, cols in SOURCE_COLUMNS.items()}, lake)
+    silver_load(spark, lake)
+    parsed, line_reasons = [], history.line_reasons
+    monkeypatch.setattr(history, "line_reasons", lambda lines: parsed.append(1) or line_reasons(lines))
+    monkeypatch.setattr(history.refresh, "refresh_layers", lambda spark, lake, start: history.summary_frame(
+        spark, [], "layer string, table_name string, rows bigint"))
+    report = _rows(history.apply_deliveries(spark, lake, _delivery(spark, (DAY[1], 1, _title("a", 2001)))))
+    assert ("silver", "title_basics", 1) in report and len(parsed) == 1
+
+
 def test_external_load_matches_columns_by_name(spark, scratch):
     rows = spark.createDataFrame([(1, "x", None), (1, "x", None), (2, "X", 1.5)], "a int, b string, c double")
     namespace = "spark_catalog.external_test"

@@ -55,6 +55,13 @@ def test_skew_safe_left_join_equals_plain_left_join(spark):
     assert got == want
 
 
+def test_skew_safe_left_join_reads_the_left_side_once(spark):
+    left = spark.range(7).select(F.col("id").alias("lk"))
+    right = spark.createDataFrame([(1, "x"), (1, "y"), (9, "z")], "rk long, b string")
+    plan = skew_safe_left_join(left, right, "lk", "rk")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (0, 7") == 1
+
+
 def test_lookup_key_keeps_unmatched_rows(spark):
     fact = spark.createDataFrame([("a", 1), ("", 2), ("zz", 3)], "v string, x int")
     dim = spark.createDataFrame([("a", 10)], "v string, key int")
