@@ -15,7 +15,8 @@ from reelhouse.sources.catalog import Lake, read_layer_table
 @pytest.fixture
 def sources(small_dir, tmp_path):
     for table in SOURCE_TABLES:
-        shutil.copy(os.path.join(small_dir, f"{table}.parquet"), tmp_path)
+        # Without its mode: the given tables may be read-only, and these copies are written to.
+        shutil.copyfile(os.path.join(small_dir, f"{table}.parquet"), tmp_path / f"{table}.parquet")
     return str(tmp_path)
 
 
